@@ -1,7 +1,7 @@
 """Batch jobs over the landed tables.
 
 Each job takes a session and the folder holding the tables and returns the
-result DataFrame, lazily. Jobs whose result is meant to be kept also write it
+result DataFrame, lazily. Jobs whose result is meant to be kept write it
 (see ``loanflow.plans.stored``).
 """
 
@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanflow.operators import alerts, reports, risk, windows
+from loanflow.model import EMBEDDED_TOPIC
+from loanflow.operators import alerts, fraud, history, reports, risk, sketches, windows
 from loanflow.operators.enrich import enrich_applications, project_profile_fields
-from loanflow.sources import tables
+from loanflow.sources import messages, profile_store, tables
 
 
 def _enriched(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,3 +150,66 @@ def pricing_by_credit_band(spark: SparkSession, folder: str) -> DataFrame:
 def cosigner_approval(spark: SparkSession, folder: str) -> DataFrame:
     """Approval with and without cosigner per purpose."""
     return reports.cosigner_approval(tables.applications(spark, folder))
+
+
+def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Device fingerprints used by more than one customer."""
+    return fraud.shared_devices(tables.applications(spark, folder))
+
+
+def ip_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """IP addresses filing bursts of applications within ten minutes."""
+    return fraud.ip_bursts(tables.applications(spark, folder))
+
+
+def repeat_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications filed within a day of the same customer's previous one."""
+    return fraud.repeat_applicants(tables.applications(spark, folder))
+
+
+def fraud_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers connected through shared devices or IP addresses."""
+    return fraud.fraud_rings(tables.applications(spark, folder))
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per hour and channel."""
+    return sketches.approx_distinct_customers(tables.applications(spark, folder))
+
+
+def amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of requested amounts per purpose."""
+    return sketches.amount_percentiles(tables.applications(spark, folder))
+
+
+def frequent_ips_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """IP addresses behind at least 0.1% of applications."""
+    apps = tables.applications(spark, folder)
+    return sketches.frequent_items(apps, "ip_address", support=0.001)
+
+
+def profile_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields each profile-store write changed against the previous write of its key."""
+    return history.profile_diff(tables.profile_writes(spark, folder))
+
+
+def enrich_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications with the profile version in force at their event time."""
+    return history.enrich_as_of(tables.applications(spark, folder), tables.profile_writes(spark, folder))
+
+
+def decode_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications decoded from the embedded topic's record values."""
+    recs = tables.messages(spark, folder).where(F.col("topic") == F.lit(EMBEDDED_TOPIC))
+    return messages.decode_applications(recs, embedded_profile=True)
+
+
+def land_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications from every topic record that can land."""
+    return messages.land_applications(tables.messages(spark, folder), embedded_profile=True)
+
+
+def profile_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every profile of the store (last write per key) decoded into profile columns."""
+    store = profile_store.latest_writes(tables.profile_writes(spark, folder))
+    return profile_store.profile_scan(store)
