@@ -32,9 +32,10 @@ CUSTOMER_RISK_COLUMNS = RISK_KEYS + [
 ]
 
 
-def risk_inputs(enriched: DataFrame) -> DataFrame:
+def risk_inputs(enriched: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """The keys and measures customer risk reads from an enriched row."""
     return enriched.select(
+        *(extra_keys or []),
         F.col("customer_id"),
         profile_field("customer_segment").alias("customer_segment"),
         profile_field("financial_profile.employment_type").alias("employment_type"),
@@ -50,14 +51,17 @@ def risk_inputs(enriched: DataFrame) -> DataFrame:
     )
 
 
-def risk_partials(enriched: DataFrame) -> DataFrame:
-    """Mergeable per-group partial figures: row count, approvals, sums and counts."""
-    inputs = risk_inputs(enriched)
+def risk_partials(enriched: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Mergeable per-group partial figures: row count, approvals, sums and counts.
+
+    ``extra_keys`` split the groups further (for example per source record).
+    """
+    inputs = risk_inputs(enriched, extra_keys)
     aggs = [F.count(F.lit(1)).alias("applications_count"), F.count_if(is_approved()).alias("approved")]
     for _, src in RISK_MEANS:
         aggs.append(F.sum(src).alias(f"sum_{src}"))
         aggs.append(F.count(src).alias(f"n_{src}"))
-    return inputs.groupBy(*RISK_KEYS).agg(*aggs)
+    return inputs.groupBy(*(extra_keys or []), *RISK_KEYS).agg(*aggs)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
@@ -66,13 +70,14 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     return partials.groupBy(*RISK_KEYS).agg(*[F.sum(c).alias(c) for c in measure_cols])
 
 
-def finish_risk(partials: DataFrame) -> DataFrame:
+def finish_risk(partials: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Means, rounded approval rate and risk band from partial figures."""
     means = [
         F.try_divide(F.col(f"sum_{src}"), F.col(f"n_{src}").cast("double")).alias(name)
         for name, src in RISK_MEANS
     ]
     return partials.select(
+        *(extra_keys or []),
         *RISK_KEYS,
         F.col("applications_count").cast("long").alias("applications_count"),
         *means,
@@ -80,9 +85,14 @@ def finish_risk(partials: DataFrame) -> DataFrame:
     ).withColumn("risk_segment", risk_band("avg_risk_score"))
 
 
-def customer_risk(enriched: DataFrame) -> DataFrame:
-    """Risk profile per customer, segment, employment type and loan purpose."""
-    return finish_risk(risk_partials(enriched)).select(*CUSTOMER_RISK_COLUMNS)
+def customer_risk(enriched: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """Risk profile per customer, segment, employment type and loan purpose.
+
+    ``extra_keys`` score finer groups (for example each source record on its
+    own); they are not part of the output.
+    """
+    keys = extra_keys or []
+    return finish_risk(risk_partials(enriched, keys), keys).select(*CUSTOMER_RISK_COLUMNS)
 
 
 def risk_segment(applications: DataFrame) -> DataFrame:

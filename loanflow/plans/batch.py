@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.model import EMBEDDED_TOPIC
-from loanflow.operators import alerts, fraud, history, reports, risk, sketches, windows
+from loanflow.operators import alerts, fraud, history, late_data, reports, risk, sketches, windows
 from loanflow.operators.enrich import enrich_applications, project_profile_fields
 from loanflow.sources import messages, profile_store, tables
 
@@ -213,3 +213,8 @@ def profile_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every profile of the store (last write per key) decoded into profile columns."""
     store = profile_store.latest_writes(tables.profile_writes(spark, folder))
     return profile_store.profile_scan(store)
+
+
+def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Application rows the one-minute watermark cuts from sliding-minute statistics."""
+    return late_data.stream_late_data(tables.applications(spark, folder))

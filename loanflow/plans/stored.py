@@ -71,20 +71,21 @@ def quarantine_messages(spark: SparkSession, folder: str, target: str | None = N
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.IntegerType(), False),
-        T.StructField("event_date", T.DateType(), False),
+        T.StructField("increment", T.StringType(), False),
         T.StructField("snapshot", T.StringType(), False),
     ]
 )
 
 
 class CustomerRiskStore:
-    """A stored per-customer risk table, merged one UTC event date at a time.
+    """A stored per-customer risk table, merged one increment at a time.
 
     The table holds mergeable partial figures (counts and sums) keyed by
     customer, segment, employment type and purpose; each merge writes a new
-    snapshot and appends (version, date, snapshot) to a log, so a date that
-    was merged before is skipped and a reader always finds the latest
-    snapshot. Means, rates and bands are derived when the table is read.
+    snapshot and appends (version, increment, snapshot) to a log, so an
+    increment (a UTC date, a micro-batch) merged before is skipped and a
+    reader always finds the latest snapshot. Means, rates and bands are
+    derived when the table is read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -100,8 +101,8 @@ class CustomerRiskStore:
                 return []
             raise
 
-    def merged_dates(self) -> set[date]:
-        return {r.event_date for r in self._log()}
+    def merged(self) -> set[str]:
+        return {r.increment for r in self._log()}
 
     def latest_partials(self) -> DataFrame | None:
         log = self._log()
@@ -110,25 +111,30 @@ class CustomerRiskStore:
         latest = max(log, key=lambda r: r.version)
         return self.spark.read.parquet(latest.snapshot)
 
-    def merge_day(self, enriched: DataFrame, day: date) -> bool:
-        """Merge the enriched rows of one UTC date; False if the date was merged already."""
+    def merge_increment(self, increment: DataFrame, label: str) -> bool:
+        """Merge partial figures labelled ``label``; False if that label was merged already."""
         log = self._log()
-        if day in {r.event_date for r in log}:
+        if label in {r.increment for r in log}:
             return False
-        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        rows = enriched.where(
-            (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + timedelta(days=1)))
-        )
-        increment = risk.risk_partials(rows)
         previous = self.latest_partials()
         merged = increment if previous is None else risk.merge_partials(previous.unionByName(increment))
         version = 1 + max((r.version for r in log), default=0)
         snapshot = f"{self.root}/snapshots/v{version:06d}"
         merged.write.mode("errorifexists").parquet(snapshot)
-        entry = self.spark.createDataFrame([(version, day, snapshot)], _LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, label, snapshot)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return True
 
+    def merge_day(self, enriched: DataFrame, day: date) -> bool:
+        """Merge the enriched rows of one UTC date; False if the date was merged already."""
+        if day.isoformat() in self.merged():
+            return False
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        rows = enriched.where(
+            (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + timedelta(days=1)))
+        )
+        return self.merge_increment(risk.risk_partials(rows), day.isoformat())
+
     def table(self) -> DataFrame:
         partials = self.latest_partials()
         if partials is None:
