@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.model import EMBEDDED_TOPIC
-from loanflow.operators import alerts, fraud, history, late_data, reports, risk, sketches, windows
+from loanflow.operators import alerts, fraud, generate, history, late_data, reports, risk, sketches, windows
 from loanflow.operators.enrich import enrich_applications, project_profile_fields
 from loanflow.sources import messages, profile_store, tables
 
@@ -218,3 +218,9 @@ def profile_scan(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Application rows the one-minute watermark cuts from sliding-minute statistics."""
     return late_data.stream_late_data(tables.applications(spark, folder))
+
+
+def generate_applications(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Synthetic applications for the stored customers, as many as landed applications."""
+    n = tables.applications(spark, folder).count()
+    return generate.generate_applications(spark, tables.profiles(spark, folder), n, seed=seed)
