@@ -17,16 +17,20 @@ from pyspark.sql import types as T
 HOUR = "1 hour"
 
 
-def approx_distinct_customers(
-    applications: DataFrame, relative_sd: float = 0.01, window: str = HOUR
-) -> DataFrame:
-    """Per tumbling window and channel: exact rows and a HyperLogLog++ distinct-customer estimate."""
+def approx_distinct_customers(applications: DataFrame, lg_k: int = 14, window: str = HOUR) -> DataFrame:
+    """Per tumbling window and channel: exact rows and an HLL distinct-customer estimate.
+
+    ``hll_sketch_agg`` keeps a compact coupon list while a group is small
+    (practically exact there, where 5% means exact) and at most 2^lg_k
+    registers once it grows (about 0.8% standard error at lg_k = 14), so memory
+    per group stays bounded; task sketches merge after the shuffle.
+    """
     grouped = (
         applications.where(F.col("timestamp").isNotNull())
         .groupBy(F.window("timestamp", window).alias("window"), "application_channel")
         .agg(
             F.count(F.lit(1)).alias("applications"),
-            F.approx_count_distinct("customer_id", relative_sd).alias("customers_estimate"),
+            F.hll_sketch_agg(F.col("customer_id"), lg_k).alias("sketch"),
         )
     )
     return grouped.select(
@@ -34,7 +38,7 @@ def approx_distinct_customers(
         F.col("window.end").alias("window_end"),
         "application_channel",
         "applications",
-        F.col("customers_estimate").cast("long").alias("customers_estimate"),
+        F.hll_sketch_estimate("sketch").cast("long").alias("customers_estimate"),
     )
 
 
