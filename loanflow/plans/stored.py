@@ -158,3 +158,17 @@ def customer_risk_upsert(spark: SparkSession, folder: str, target: str | None =
     for day in days:
         store.merge_day(enriched, day)
     return store.table()
+
+
+def fraud_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Train the fraud-check classifier, save it, and return held-out scores (AUC is logged)."""
+    import logging
+
+    from loanflow.operators.classifier import train_and_score
+
+    result = train_and_score(
+        tables.applications(spark, folder), tables.profiles(spark, folder),
+        model_path or scratch_path(spark, "fraud_model"),
+    )
+    logging.getLogger(__name__).info("fraud classifier test AUC %.4f", result.test_auc)
+    return result.scores

@@ -287,3 +287,17 @@ def test_quarantine_reasons(spark, value, reason):
     )
     got = [r.reason for r in quarantine(recs, embedded_profile=False).collect()]
     assert got == ([] if reason is None else [reason])
+
+
+def test_fraud_classifier_separates_held_out_events(spark):
+    from loanflow.operators.classifier import train_and_score
+    from loanflow.session import scratch_path
+
+    folder = tables_dir("sf0.1")
+    apps = spark.read.parquet(f"{folder}/loan_applications.parquet")
+    profiles = spark.read.parquet(f"{folder}/customer_profiles.parquet")
+    result = train_and_score(apps, profiles, scratch_path(spark, "fraud-model-test"))
+    assert result.scores.count() >= 2000
+    assert result.test_auc >= 0.65
+    probs = [r.fraud_probability for r in result.scores.limit(100).collect()]
+    assert all(0.0 <= p <= 1.0 for p in probs)
