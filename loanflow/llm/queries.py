@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanflow.llm.encoding import encoding_digests, tokenizer_path
 from loanflow.llm.mixing import words_taken
+from loanflow.llm.near_duplicates import near_duplicates
 from loanflow.llm.sharding import assign_shards
 from loanflow.llm.token_files import token_file_digests, write_token_files
 from loanflow.session import scratch_path
@@ -38,3 +39,8 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded and decoded again: number of tokens and digests of ids and text."""
     return encoding_digests(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near duplicates among all documents, by sets of four-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"), words=4)
