@@ -108,6 +108,9 @@ def permuted_block(index: pd.Series, size: pd.Series, key: pd.Series) -> pd.Seri
     return pd.Series(permuted(index.to_numpy(), size.to_numpy(), key.to_numpy()))
 
 
+permuted_block = permuted_block.asNondeterministic()  # it is not; but so Spark calls it once, not again for a filter
+
+
 def mix_slots(sources: DataFrame, block_words: int = BLOCK_WORDS, shard_words: int = SHARD_WORDS, seed: int = 1) -> DataFrame:
     """The mix as slots: output shard, source, epoch, block number and words to take from the block's start.
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from loanflow.llm.encoding import encoding_digests, tokenizer_path
 from loanflow.llm.mixing import words_taken
 from loanflow.llm.near_duplicates import near_duplicates
+from loanflow.llm.quality import VOCABULARY_FILE, judge_quality
 from loanflow.llm.sharding import assign_shards
 from loanflow.llm.token_files import token_file_digests, write_token_files
+from loanflow.llm.toxicity import score_toxicity, train
 from loanflow.session import scratch_path
 from loanflow.sources.tables import read_table
 
@@ -44,3 +46,21 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near duplicates among all documents, by sets of four-word shingles."""
     return near_duplicates(read_table(spark, folder, "documents"), words=4)
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdicts of all documents."""
+    judged = judge_quality(read_table(spark, folder, "documents"), tokenizer_path(name=VOCABULARY_FILE))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_tokens", "letters_per_token", "fallback_share", "entropy")
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learnt from two thirds of the labelled ones."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = train(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
+    )

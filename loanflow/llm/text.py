@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
@@ -20,6 +21,11 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def utf8_values(column: pd.Series) -> list[bytes]:
+    """The same for a pandas column."""
+    return [value.encode() if isinstance(value, str) else b"" for value in column]
+
+
 def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
     """Consecutive runs of whole texts of about ``limit`` bytes, so that working memory stays bounded."""
     chunk, size = [], 0
