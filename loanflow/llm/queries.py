@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from loanflow.llm.encoding import encoding_digests, tokenizer_path
 from loanflow.llm.mixing import words_taken
+from loanflow.llm.licenses import scan_licenses
 from loanflow.llm.near_duplicates import near_duplicates
+from loanflow.llm.neighbours import nearest_neighbours
 from loanflow.llm.quality import VOCABULARY_FILE, judge_quality
 from loanflow.llm.sharding import assign_shards
 from loanflow.llm.token_files import token_file_digests, write_token_files
 from loanflow.llm.toxicity import score_toxicity, train
+from loanflow.llm.url_filter import judge_pages
 from loanflow.session import scratch_path
 from loanflow.sources.tables import read_table
 
@@ -64,3 +67,19 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "spans"
     )
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts on the addresses of all pages."""
+    return judge_pages(read_table(spark, folder, "pages"))
+
+
+def label_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence mentions in all documents."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
