@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -25,7 +26,9 @@ from loanflow.session import checkpoint_root
 # 40 bands of 6 minima find a pair of similarity 0.8 with probability 1 - 5e-6.
 BANDS, ROWS = 40, 6
 # Estimates from 240 one-byte minima err by 0.026 (standard deviation) at 0.8; this many deviations are let through.
-SLACK = 6 * 0.026
+SLACK = 4 * 0.026
+SMALL_BUCKET = 64  # buckets up to this size are compared by a join, larger ones in blocks
+BLOCK = 1024
 
 
 class Shingles:
@@ -97,15 +100,49 @@ def _alike(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("signature_a", "signature_b"))
-                by_chance = 1 / 256
-                estimate = ((a == b).mean(axis=1) - by_chance) / (1 - by_chance)
-                yield batch.select(["a", "b"]).filter(pa.array(estimate >= least - SLACK))
+                yield batch.select(["a", "b"]).filter(pa.array(similarity(a == b) >= least - SLACK))
 
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
     return pairs.mapInArrow(agree, pairs.select("a", "b").schema)
 
 
+def _alike_in_blocks(members: DataFrame, least: float) -> DataFrame:
+    """Pairs from different components of a large bucket whose signatures allow a similarity of ``least``.
+
+    Members (band, number of the band, size of the bucket, doc_id, component and
+    signature) are dealt into blocks, and each task compares two blocks, so that
+    only the few pairs that pass leave it. A pair that shares several bands is
+    returned for the first of them.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    paired = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+
+    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, low, high = key
+        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+        component, ids, own = (rows[c].to_numpy() for c in ("component", "doc_id", "own"))
+        number, found = rows["number"].iat[0], []
+        for i in np.flatnonzero(own == low):
+            others = np.flatnonzero((component != component[i]) & ((own == high) if low < high else (np.arange(len(rows)) > i)))
+            same = signatures[others] == signatures[i]
+            passed = similarity(same) >= least - SLACK
+            same, others = same[passed], others[passed]
+            first = same.reshape(len(others), same.shape[1] // ROWS, ROWS).all(axis=2).argmax(axis=1)
+            found += [(ids[i], ids[j]) for j in others[first == number]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=object if not found else None)
+
+    kind = members.schema["doc_id"].dataType.simpleString()
+    return paired.groupBy("band", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
+def similarity(same: np.ndarray) -> np.ndarray:
+    """Estimated Jaccard similarity from which one-byte minima (columns) two sets share."""
+    by_chance = 1 / 256
+    return (same.mean(axis=1) - by_chance) / (1 - by_chance)
+
+
 def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets reach the similarity."""
 
@@ -144,7 +181,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
         .checkpoint()
     )
-    members = classes.where("doc_id is not null").select("doc_id", F.explode("bands").alias("band"))
+    members = classes.where("doc_id is not null").select("doc_id", F.posexplode("bands").alias("number", "band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     met = members.join(buckets.select("band", "least"), "band").checkpoint()  # only what shares a bucket with others
 
@@ -154,11 +191,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # Buckets that still hold several components: compare across them, but not again with the smallest member.
     labelled = met.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = labelled.where("doc_id > least").join(mixed.select("band"), "band").select("band", "doc_id", "component")
-    other = rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    crossing = rest.withColumnRenamed("doc_id", "a").join(other, "band").where("component < component_b").select("a", "b").distinct()
-    more = _linked(_alike(crossing, classes, percent / 100), documents, words, percent).checkpoint()
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high")
+    rest = labelled.where("doc_id > least").join(mixed.select("band", "size"), "band").select("band", "number", "size", "doc_id", "component")
+    small = rest.where(F.col("size") <= SMALL_BUCKET)
+    other = small.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
+    crossing = small.withColumnRenamed("doc_id", "a").join(other, "band").where("component < component_b").select("a", "b").distinct()
+    large = rest.where(F.col("size") > SMALL_BUCKET).join(classes.select("doc_id", "signature"), "doc_id")
+    alike = _alike(crossing, classes, percent / 100).union(_alike_in_blocks(large, percent / 100))
+    more = _linked(alike, documents, words, percent).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.union(more))
 

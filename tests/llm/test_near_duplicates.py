@@ -60,8 +60,9 @@ def copies():
     return texts
 
 
-@pytest.mark.parametrize("n", [4, 5])
-def test_groups_match_brute_force(spark, copies, n):
+@pytest.mark.parametrize(("n", "small"), [(4, 64), (5, 2)])
+def test_groups_match_brute_force(spark, copies, n, small, monkeypatch):
+    monkeypatch.setattr("loanflow.llm.near_duplicates.SMALL_BUCKET", small)  # at 2 nearly all buckets are compared in blocks
     sets = [shingle_set(t, n) for t in copies]
     links = [(a, b) for a in range(len(sets)) for b in range(a) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     expected = roots(range(len(copies)), links)
