@@ -26,7 +26,7 @@ from loanflow.llm.text import chunks, starts, utf8, utf8_values
 from loanflow.session import checkpoint_root
 
 SAMPLE_ROWS = 10_000  # labelled documents of either class that markers are learnt from
-FIELD_ROWS = 400  # documents of either class that the field is fitted to
+FIELD_ROWS = 200  # documents of either class that the field is fitted to
 MOST_MARKERS = 20_000
 LEAST_ODDS = 4.0  # log of how many times as often a marker stands in toxic documents
 LEAST_EVIDENCE = 20.0  # log-likelihood ratio (G) of a marker; chance reaches it once in 100,000
