@@ -44,8 +44,15 @@ def decode_events(records: DataFrame, schema: T.StructType, value: str = "value"
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object; false for other JSON, junk or null."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one complete JSON object; false for other JSON, junk or null.
+
+    The JSON functions stop reading at the end of the first value. Inside an
+    array and inside another object, whatever follows the object shows up as a
+    second element or as a syntax error.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & closed, F.lit(False))
 
 
 def encode_result(df: DataFrame, key_column: str | None = None) -> DataFrame:

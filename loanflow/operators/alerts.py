@@ -26,14 +26,14 @@ class RiskRule:
     debt_to_income_above: float = 0.4
 
     def condition(self) -> Column:
-        return F.coalesce(
+        # A plain conjunction: each part can then filter its own side of a join, down to the scan.
+        return (
             (as_double("risk_assessment_score") > F.lit(float(self.risk_score_above)))
             & (as_double("requested_amount") > F.lit(float(self.amount_above)))
             & (
                 as_double(profile_field("financial_profile.debt_to_income_ratio"))
                 > F.lit(float(self.debt_to_income_above))
-            ),
-            F.lit(False),
+            )
         )
 
 

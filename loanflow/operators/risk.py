@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.scoring import approval_rate_rounded, is_approved, risk_band
-from loanflow.operators.enrich import profile_field
+from loanflow.operators.enrich import enrich_applications, profile_field
 
 RISK_KEYS = ["customer_id", "customer_segment", "employment_type", "loan_purpose"]
 
@@ -95,6 +95,39 @@ def customer_risk(enriched: DataFrame, extra_keys: list[str] | None = None) -> D
     return finish_risk(risk_partials(enriched, keys), keys).select(*CUSTOMER_RISK_COLUMNS)
 
 
+def customer_risk_by_join(applications: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``customer_risk`` of applications and profiles that are not joined yet.
+
+    Applications are added up per customer and purpose first. However many of
+    them one customer owns, only a few rows per customer reach the join.
+    """
+    measured = ["risk_assessment_score", "requested_amount"]
+    aggs = [F.count(F.lit(1)).alias("applications_count"), F.count_if(is_approved()).alias("approved")]
+    for name in measured:
+        aggs += [F.sum(F.col(name).cast("double")).alias(f"sum_{name}"), F.count(name).alias(f"n_{name}")]
+    joined = enrich_applications(applications.groupBy("customer_id", "loan_purpose").agg(*aggs), profiles)
+
+    figures = ["applications_count", "approved", *(f"{part}_{name}" for name in measured for part in ("sum", "n"))]
+    of_profile = {
+        "credit_score": "financial_profile.credit_score",
+        "investment_risk_score": "behavioral_metrics.investment_risk_score",
+        "churn_risk_score": "churn_risk_score",
+    }
+    repeated = []
+    for name, path in of_profile.items():
+        value, times = profile_field(path).cast("double"), F.col("applications_count")
+        repeated += [(value * times).alias(f"sum_{name}"), F.when(value.isNotNull(), times).otherwise(0).alias(f"n_{name}")]
+    partials = joined.select(
+        "customer_id",
+        profile_field("customer_segment").alias("customer_segment"),
+        profile_field("financial_profile.employment_type").alias("employment_type"),
+        "loan_purpose",
+        *figures,
+        *repeated,
+    )
+    return finish_risk(merge_partials(partials)).select(*CUSTOMER_RISK_COLUMNS)
+
+
 def risk_segment(applications: DataFrame) -> DataFrame:
     """Each customer's mean risk score and risk band; null customer is one row."""
     return (

@@ -118,7 +118,8 @@ def frequent_items(df: DataFrame, column: str, support: float = 0.001) -> DataFr
     summaries = df.select(F.col(column).cast("string").alias("item")).mapInPandas(
         _misra_gries(capacity), _SUMMARY
     )
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    # Totals have no item. Grouping by item alone lets both uses below share one shuffle and one pass.
+    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.max("is_total").alias("is_total"))
     total = merged.where(F.col("is_total")).agg(F.sum("count").alias("n")).withColumn("__k", F.lit(1))
     items = merged.where(~F.col("is_total")).withColumn("__k", F.lit(1))
     # ``total`` is one aggregated row, so broadcasting it is bounded by construction.

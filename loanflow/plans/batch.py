@@ -22,7 +22,7 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     """How risky is each customer, per segment, employment type and loan purpose."""
-    return risk.customer_risk(_enriched(spark, folder))
+    return risk.customer_risk_by_join(tables.applications(spark, folder), tables.profiles(spark, folder))
 
 
 def risk_alerts(spark: SparkSession, folder: str) -> DataFrame:

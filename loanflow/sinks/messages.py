@@ -33,7 +33,6 @@ class ConsoleSink:
     """Print each micro-batch; untruncated by default."""
 
     truncate: bool = False
-    num_rows: int = 1_000_000
 
 
 MessageSink = KafkaSink | FolderSink
@@ -82,6 +81,14 @@ def stream_messages(
     return writer.format("parquet").option("path", sink.path).start()
 
 
+def print_rows(rows: DataFrame, truncate: bool = False) -> None:
+    """Print every row, fetching one partition at a time; ``truncate`` cuts values to 20 characters."""
+    print(" | ".join(rows.columns))
+    for row in rows.toLocalIterator():
+        values = ["NULL" if value is None else str(value) for value in row]
+        print(" | ".join(v if len(v) <= 20 or not truncate else f"{v[:17]}..." for v in values))
+
+
 def stream_to_console(
     rows: DataFrame,
     query_name: str,
@@ -104,7 +111,7 @@ def stream_to_console(
         batch.persist()
         try:
             print(f"-------- batch {batch_id} --------")
-            batch.show(n=sink.num_rows, truncate=sink.truncate)
+            print_rows(batch, sink.truncate)
             if tee_path:
                 batch.write.mode("overwrite").parquet(f"{tee_path}/batch={batch_id}")
         finally:

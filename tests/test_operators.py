@@ -274,6 +274,11 @@ def test_quarantine_and_landing_cover_every_record(spark):
         (b"", "empty"),
         (b"not json", "malformed"),
         (b'{"event_id": "x", "timestamp": "2024-03-04 10:00:00"', "malformed"),
+        (b'{"event_id": "x", "timestamp": "2024-03-04 10:00:00"} junk', "malformed"),
+        (b'{"event_id": "x", "timestamp": "2024-03-04 10:00:00"}{"a": 1}', "malformed"),
+        (b'{"event_id": "x", "timestamp": "2024-03-04 10:00:00"}]', "malformed"),
+        (b'{"event_id": "x", "timestamp": "2024-03-04 10:00:00"}}', "malformed"),
+        (b'{"event_id": "x", "timestamp": "2024-03-04 10:00:00"}, {"a": 1}', "malformed"),
         (b"{}", "no_event_id"),
         (b'{"event_id": "x", "timestamp": "soon"}', "no_timestamp"),
         (b'{"event_id": "x", "timestamp": "2024-03-04T10:00:00", "number_of_attempts": "two"}', None),
@@ -301,3 +306,13 @@ def test_fraud_classifier_separates_held_out_events(spark):
     assert result.test_auc >= 0.65
     probs = [r.fraud_probability for r in result.scores.limit(100).collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_console_prints_every_row(spark, capsys):
+    from loanflow.sinks.messages import print_rows
+
+    print_rows(spark.range(3000).repartition(7).selectExpr("id", "IF(id = 5, NULL, repeat('x', 30)) AS text"))
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == "id | text"
+    assert sorted(int(line.split(" | ")[0]) for line in lines[1:]) == list(range(3000))
+    assert "5 | NULL" in lines and f"6 | {'x' * 30}" in lines

@@ -42,6 +42,22 @@ def test_risk_alerts_read_only_used_profile_leaves(spark):
     df = batch.risk_alerts(spark, tables_dir("sf0.001"))
     plan = _plan(df)
     assert "financial_profile:struct<credit_score:int,debt_to_income_ratio:float>" in plan
-    assert "PushedFilters" in plan
+    for column in ("risk_assessment_score", "requested_amount"):
+        assert f"GreaterThan({column}" in plan
     assert "behavioral_metrics" not in plan
     assert "address" not in plan
+
+
+def test_customer_risk_adds_up_before_the_join(spark):
+    plan = _plan(batch.customer_risk(spark, tables_dir("sf0.001")))
+    below_join = plan[plan.index("Join") :]
+    assert "partial_sum(cast(requested_amount" in below_join
+
+
+def test_frequent_ips_read_the_table_once(spark):
+    result = batch.frequent_ips_approx(spark, tables_dir("sf0.001"))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("MapInPandas") == 1
+    assert "ReusedExchange" in final
