@@ -23,7 +23,7 @@ from loanflow.functions.scoring import (
     utc_date,
 )
 from loanflow.operators.alerts import FraudRule, RiskRule
-from loanflow.operators.enrich import profile_field
+from loanflow.operators.enrich import enrich_applications, profile_field
 
 HOUR_MICROS = 3_600_000_000
 
@@ -106,13 +106,25 @@ def _rank_top(df: DataFrame, k: int, order: list, partition: list | None = None)
     return ranked.where(F.col("rank") <= k)
 
 
-def top_risky_customers(enriched: DataFrame, k: int = 10, min_applications: int = 3) -> DataFrame:
-    """Per segment, the k customers with the highest mean risk score (ties: smaller id)."""
-    per_customer = enriched.groupBy(
-        profile_field("customer_segment").alias("customer_segment"), "customer_id"
-    ).agg(
+def top_risky_customers(
+    applications: DataFrame, profiles: DataFrame, k: int = 10, min_applications: int = 3
+) -> DataFrame:
+    """Per segment, the k customers with the highest mean risk score (ties: smaller id).
+
+    Applications are added up before the join, so it meets one row per customer.
+    """
+    added = applications.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("applications"),
-        F.avg(F.col("risk_assessment_score").cast("double")).alias("avg_risk_score"),
+        F.sum(F.col("risk_assessment_score").cast("double")).alias("risk"),
+        F.count("risk_assessment_score").alias("scored"),
+    )
+    per_customer = (
+        enrich_applications(added, profiles)
+        .groupBy(profile_field("customer_segment").alias("customer_segment"), "customer_id")
+        .agg(
+            F.sum("applications").alias("applications"),
+            F.try_divide(F.sum("risk"), F.sum("scored")).alias("avg_risk_score"),
+        )
     )
     qualified = per_customer.where(
         (F.col("applications") >= min_applications) & F.col("avg_risk_score").isNotNull()

@@ -92,7 +92,7 @@ def decision_mix_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_risky_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Riskiest customers per segment."""
-    return reports.top_risky_customers(_enriched(spark, folder))
+    return reports.top_risky_customers(tables.applications(spark, folder), tables.profiles(spark, folder))
 
 
 def top_customers_by_volume(spark: SparkSession, folder: str) -> DataFrame:
