@@ -5,7 +5,9 @@ goes on. Classes that agree in all minima of some band meet in a bucket. First
 every member of a bucket is compared with the bucket's smallest one. Links
 found so far give components; only where a bucket still holds several
 components are the remaining pairs between them compared, so large groups of
-copies never expand into all their pairs and yet no link is lost.
+copies never expand into all their pairs and yet no link is lost. Large buckets
+are compared block by block on full sets, and of the links found there only
+those leave a task that join components.
 """
 
 from __future__ import annotations
@@ -27,8 +29,9 @@ from loanflow.session import checkpoint_root
 BANDS, ROWS = 40, 6
 # Estimates from 240 one-byte minima err by 0.026 (standard deviation) at 0.8; this many deviations are let through.
 SLACK = 4 * 0.026
-SMALL_BUCKET = 64  # buckets up to this size are compared by a join, larger ones in blocks
-BLOCK = 1024
+SMALL_BUCKET = 16  # buckets up to this size are compared by a join, larger ones in blocks
+BLOCK = 1024  # members of a block
+BLOCK_SHINGLES = 2 << 20  # on average a block holds no more shingles than this
 
 
 class Shingles:
@@ -107,34 +110,55 @@ def _alike(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(agree, pairs.select("a", "b").schema)
 
 
-def _alike_in_blocks(members: DataFrame, least: float) -> DataFrame:
-    """Pairs from different components of a large bucket whose signatures allow a similarity of ``least``.
+def _shingle_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """doc_id and the whole shingle set (sorted 64-bit hashes) of the documents that ``ids`` names."""
 
-    Members (band, number of the band, size of the bucket, doc_id, component and
-    signature) are dealt into blocks, and each task compares two blocks, so that
-    only the few pairs that pass leave it. A pair that shares several bands is
-    returned for the first of them.
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(words)
+        for batch in batches:
+            sets = pa.array([found.tobytes() for found in shingles.of(utf8(batch.column("text")))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
+
+    chosen = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return chosen.mapInArrow(draw, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, shingles binary")
+
+
+def _linked_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links that join the components of large buckets.
+
+    Members (band, blocks to cut the bucket into, doc_id, component, signature
+    and shingles) are dealt into blocks, and each task compares two blocks on
+    full sets. A link between components that the task has joined already says
+    nothing new, so a task returns fewer links than it has members.
     """
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = members.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     paired = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
         signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-        component, ids, own = (rows[c].to_numpy() for c in ("component", "doc_id", "own"))
-        number, found = rows["number"].iat[0], []
+        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        ids, own, component = rows["doc_id"].to_numpy(), rows["own"].to_numpy(), pd.factorize(rows["component"])[0]
+        found = []
         for i in np.flatnonzero(own == low):
             others = np.flatnonzero((component != component[i]) & ((own == high) if low < high else (np.arange(len(rows)) > i)))
-            same = signatures[others] == signatures[i]
-            passed = similarity(same) >= least - SLACK
-            same, others = same[passed], others[passed]
-            first = same.reshape(len(others), same.shape[1] // ROWS, ROWS).all(axis=2).argmax(axis=1)
-            found += [(ids[i], ids[j]) for j in others[first == number]]
+            for j in others[similarity(signatures[others] == signatures[i]) >= percent / 100 - SLACK]:
+                if component[i] != component[j] and reaches(sets[i], sets[j], percent):
+                    component[component == component[j]] = component[i]
+                    found.append((ids[i], ids[j]))
         return pd.DataFrame(found, columns=["a", "b"], dtype=object if not found else None)
 
     kind = members.schema["doc_id"].dataType.simpleString()
-    return paired.groupBy("band", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}")
+    columns = ["band", "low", "high", "own", "doc_id", "component", "signature", "shingles"]
+    return paired.select(*columns).groupBy("band", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
+def reaches(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct values have a Jaccard similarity of ``percent`` or more."""
+    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def similarity(same: np.ndarray) -> np.ndarray:
@@ -152,10 +176,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
             sides = [utf8(batch.column(c)) for c in ("text_a", "text_b")]
             texts = list(dict.fromkeys(sides[0] + sides[1]))
             sets = dict(zip(texts, shingles.of(texts)))
-            keep = []
-            for a, b in zip(*sides):
-                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-                keep.append(100 * both >= percent * (len(sets[a]) + len(sets[b]) - both))
+            keep = [reaches(sets[a], sets[b], percent) for a, b in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     for side in ("a", "b"):
@@ -181,7 +202,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
         .checkpoint()
     )
-    members = classes.where("doc_id is not null").select("doc_id", F.posexplode("bands").alias("number", "band"))
+    members = classes.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
     met = members.join(buckets.select("band", "least"), "band").checkpoint()  # only what shares a bucket with others
 
@@ -191,14 +212,20 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
     # Buckets that still hold several components: compare across them, but not again with the smallest member.
     labelled = met.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")).where("low < high")
-    rest = labelled.where("doc_id > least").join(mixed.select("band", "size"), "band").select("band", "number", "size", "doc_id", "component")
+    mixed = (
+        labelled.groupBy("band")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), F.sum("n_shingles").alias("shingles"))
+        .where("low < high")
+        .select("band", "size", F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    )
+    rest = labelled.where("doc_id > least").join(mixed, "band").select("band", "size", "blocks", "doc_id", "component")
     small = rest.where(F.col("size") <= SMALL_BUCKET)
     other = small.select("band", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
     crossing = small.withColumnRenamed("doc_id", "a").join(other, "band").where("component < component_b").select("a", "b").distinct()
-    large = rest.where(F.col("size") > SMALL_BUCKET).join(classes.select("doc_id", "signature"), "doc_id")
-    alike = _alike(crossing, classes, percent / 100).union(_alike_in_blocks(large, percent / 100))
-    more = _linked(alike, documents, words, percent).checkpoint()
+    large = rest.where(F.col("size") > SMALL_BUCKET).checkpoint()
+    sets = _shingle_sets(documents, large.select("doc_id").distinct(), words)
+    in_blocks = _linked_in_blocks(large.join(classes.select("doc_id", "signature"), "doc_id").join(sets, "doc_id"), percent)
+    more = _linked(_alike(crossing, classes, percent / 100), documents, words, percent).union(in_blocks).checkpoint()
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
