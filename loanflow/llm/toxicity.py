@@ -192,17 +192,29 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 1) -> ToxicityMod
     if sample.select("toxic").distinct().count() < 2:
         return ToxicityModel({}, Field(), 0.0, 0.0)
     markers = find_markers(sample)
-    rows = [r for y in (0, 1) for r in sample.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIELD_ROWS).collect()]
-    texts, toxic = [(r.text or "").encode() for r in rows], np.array([r.toxic for r in rows])
-    emissions = Emissions(markers)
-    evidence, at = emissions.of(texts)
-    model = ToxicityModel(markers, Field(), 0.0, 0.0)
-    if len(evidence) and markers:
-        tags = np.repeat(toxic, np.diff(at)) * (evidence > 0)
-        grid, real, _ = chains(evidence, at)
-        model.field = Field.fitted(grid, real, chains(tags, at)[0])
-    model.offset, model.slope = fitted_logit(toxic_words(*model.word_marginals(texts, emissions)), toxic, share)
-    return model
+    chosen = [sample.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIELD_ROWS) for y in (0, 1)]
+    return _fitted_model(chosen[0].union(chosen[1]), markers, share)
+
+
+def _fitted_model(sample: DataFrame, markers: dict[bytes, float], share: float) -> ToxicityModel:
+    """The field and the document score, fitted in one task to a sample of 2 * FIELD_ROWS documents at most."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        texts, toxic = utf8(rows.column("text").combine_chunks()), rows.column("toxic").to_numpy()
+        emissions = Emissions(markers)
+        evidence, at = emissions.of(texts)
+        model = ToxicityModel(markers, Field(), 0.0, 0.0)
+        if len(evidence) and markers:
+            tags = np.repeat(toxic, np.diff(at)) * (evidence > 0)
+            grid, real, _ = chains(evidence, at)
+            model.field = Field.fitted(grid, real, chains(tags, at)[0])
+        offset, slope = fitted_logit(toxic_words(*model.word_marginals(texts, emissions)), toxic, share)
+        values = [model.field.bias, model.field.weight, *model.field.moves[0], *model.field.moves[1], offset, slope]
+        yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.float64()))], ["found"])
+
+    bias, weight, *moves, offset, slope = sample.select("text", "toxic").coalesce(1).mapInArrow(fit, "found array<double>").first().found
+    return ToxicityModel(markers, Field(bias, weight, (tuple(moves[:2]), tuple(moves[2:]))), offset, slope)
 
 
 def fitted_logit(x: np.ndarray, y: np.ndarray, share: float, cost: float = 0.01) -> tuple[float, float]:
