@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanflow.model import (
@@ -26,6 +26,7 @@ from loanflow.model import (
     REQUIRED_DOCUMENTS,
     VERIFICATION_STATUSES,
 )
+from loanflow.session import checkpoint_root
 
 # User-agent templates of the application front ends; the version is filled in per row.
 USER_AGENT_TEMPLATES = [
@@ -80,10 +81,23 @@ class _Draw:
 
 
 def _indexed_customers(profiles: DataFrame) -> DataFrame:
-    """(idx, customer_id) with dense indexes 0..n-1, assigned per partition without a global sort."""
+    """(idx, customer_id) with dense indexes 0..n-1 in order of customer_id, however the profiles are partitioned.
+
+    Ids are numbered within range partitions; only one count per partition is
+    added up in order.
+    """
+    checkpoint_root(profiles.sparkSession)
     ids = profiles.select("customer_id").where(F.col("customer_id").isNotNull())
-    indexed = ids.rdd.zipWithIndex().map(lambda p: (p[1], p[0][0]))
-    return profiles.sparkSession.createDataFrame(indexed, "idx BIGINT, customer_id BIGINT")
+    numbered = (
+        ids.repartitionByRange("customer_id")
+        .sortWithinPartitions("customer_id")
+        .select("customer_id", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("at"))
+        .checkpoint()  # a second run could draw other ranges
+    )
+    parts = numbered.groupBy("part").agg(F.count("*").alias("size"), F.min("at").alias("first"))
+    before = F.sum("size").over(Window.orderBy("part")) - F.col("size")
+    offsets = parts.select("part", (before - F.col("first")).alias("shift"))
+    return numbered.join(offsets, "part").select((F.col("at") + F.col("shift")).alias("idx"), "customer_id")
 
 
 def generate_applications(

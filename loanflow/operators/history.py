@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loanflow.functions.codec import decode_json, is_json_object
 from loanflow.model import CUSTOMER_PROFILE
 from loanflow.sources.profile_store import profile_key
 
+# A JSON string (group 1), or a number whose fraction is all zeros (group 2: without it).
+STRING_OR_WHOLE_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?\d+)\.0+(?![\dE])'
+
+
 def _version_order() -> list[F.Column]:
     return [F.col("written_at").asc(), F.col("write_seq").asc()]
 
@@ -42,13 +45,18 @@ def profile_history(writes: DataFrame) -> DataFrame:
 def profile_diff(writes: DataFrame) -> DataFrame:
     """Top-level profile fields each write changed against the key's previous write.
 
-    Values compare as parsed JSON; a field missing on one side and null on the
-    other is unchanged. Null or non-object data on either side gives null.
+    Values compare as parsed JSON: the order of keys and the way a number is
+    written don't count, but 5 and "5" differ. A field missing on one side and
+    null on the other is unchanged. Null or non-object data on either side gives null.
     """
-    as_map = T.MapType(T.StringType(), T.StringType())
+
+    def value(v: F.Column) -> F.Column:
+        """One spelling for equal values: keys in order, and whole numbers without a fraction (strings stay)."""
+        return F.when(~F.is_variant_null(v), F.regexp_replace(F.to_json(v), STRING_OR_WHOLE_NUMBER, "$1$2"))
 
     def parsed(c: F.Column) -> F.Column:
-        return F.when(is_json_object(c), F.from_json(c, as_map))
+        fields = F.try_parse_json(c).cast("map<string,variant>")
+        return F.when(is_json_object(c), F.transform_values(fields, lambda _, v: value(v)))
 
     by_key = Window.partitionBy("key").orderBy(*_version_order())
     paired = writes.select(

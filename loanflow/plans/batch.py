@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanflow.model import EMBEDDED_TOPIC
-from loanflow.operators import alerts, fraud, generate, history, late_data, reports, risk, sketches, windows
+from loanflow.operators import alerts, drift, fraud, generate, history, late_data, reports, risk, sketches, windows
 from loanflow.operators.enrich import enrich_applications, project_profile_fields
 from loanflow.sources import messages, profile_store, tables
 
@@ -220,6 +220,11 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return late_data.stream_late_data(tables.applications(spark, folder))
 
 
+def score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's score distributions have moved from the first day's."""
+    return drift.score_drift(fraud.one_row_per_event(tables.applications(spark, folder)))
+
+
 def generate_applications(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Synthetic applications for the stored customers, as many as landed applications."""
     n = tables.applications(spark, folder).count()

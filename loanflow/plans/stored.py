@@ -8,8 +8,10 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,8 +98,8 @@ class CustomerRiskStore:
     def _log(self) -> list:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
                 return []
             raise
 
@@ -119,7 +121,8 @@ class CustomerRiskStore:
         previous = self.latest_partials()
         merged = increment if previous is None else risk.merge_partials(previous.unionByName(increment))
         version = 1 + max((r.version for r in log), default=0)
-        snapshot = f"{self.root}/snapshots/v{version:06d}"
+        # A name of its own: what a failed merge left is never in the way, as only the log makes a snapshot count.
+        snapshot = f"{self.root}/snapshots/v{version:06d}-{uuid.uuid4().hex[:12]}"
         merged.write.mode("errorifexists").parquet(snapshot)
         entry = self.spark.createDataFrame([(version, label, snapshot)], _LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
@@ -161,14 +164,16 @@ def customer_risk_upsert(spark: SparkSession, folder: str, target: str | None =
 
 
 def fraud_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Train the fraud-check classifier, save it, and return held-out scores (AUC is logged)."""
-    import logging
+    """Train the fraud-check classifier, save it, and return held-out scores.
 
+    The area under the ROC curve on the held-out events is written to ``<model_path>-metrics``.
+    """
     from loanflow.operators.classifier import train_and_score
 
     result = train_and_score(
         tables.applications(spark, folder), tables.profiles(spark, folder),
-        model_path or scratch_path(spark, "fraud_model"),
+        model_path := model_path or scratch_path(spark, "fraud_model"),
     )
-    logging.getLogger(__name__).info("fraud classifier test AUC %.4f", result.test_auc)
+    metrics = spark.createDataFrame([(float(result.test_auc),)], "test_auc double")
+    metrics.coalesce(1).write.mode("overwrite").json(f"{model_path}-metrics")
     return result.scores

@@ -76,14 +76,16 @@ def file_topic_stream(
     return records
 
 
-def decode_applications(records: DataFrame, embedded_profile: bool) -> DataFrame:
+def decode_applications(records: DataFrame, embedded_profile: bool, keep: list[str] | None = None) -> DataFrame:
     """Applications decoded from record values.
 
     With ``embedded_profile`` the profile nested in each payload is decoded
     as ``customer_profile``. Values that are not JSON become all-null rows.
+    ``keep`` names columns of the record to carry along.
     """
     schema = ENRICHED_EVENT if embedded_profile else APPLICATION_EVENT
-    return records.select(decode_json(payload_text("value"), schema).alias("__e")).select("__e.*")
+    kept = keep or []
+    return records.select(decode_json(payload_text("value"), schema).alias("__e"), *kept).select("__e.*", *kept)
 
 
 QUARANTINE_REASONS = ["empty", "malformed", "no_event_id", "no_timestamp"]
