@@ -10,7 +10,7 @@ partial aggregation before the shuffle leaves a handful of rows per window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.functions.scoring import approval_rate, count_approved
@@ -29,12 +29,17 @@ def flatten_window(df: DataFrame) -> DataFrame:
     )
 
 
+def _window(rows: DataFrame, size: str, slide: str | None = None) -> Column:
+    """The window to group by: the column ``window`` of rows that are already placed, else from the event time."""
+    return F.col("window") if "window" in rows.columns else F.window(EVENT_TIME, size, slide).alias("window")
+
+
 def application_stats(
     applications: DataFrame, size: str = "60 seconds", slide: str = "30 seconds"
 ) -> DataFrame:
     """Volume, requested amount and approvals per sliding window and channel."""
     return applications.groupBy(
-        F.window(EVENT_TIME, size, slide).alias("window"), "application_channel"
+        _window(applications, size, slide), "application_channel"
     ).agg(
         F.count(F.lit(1)).alias("total_applications"),
         F.sum(F.col("requested_amount").cast("double")).alias("total_requested_amount"),
@@ -51,7 +56,7 @@ def segment_analysis(
     Means weight applications, not customers.
     """
     return enriched.groupBy(
-        F.window(EVENT_TIME, size, slide).alias("window"),
+        _window(enriched, size, slide),
         profile_field("customer_segment").alias("customer_segment"),
         "loan_purpose",
     ).agg(
@@ -66,7 +71,7 @@ def segment_analysis(
 def channel_metrics(applications: DataFrame, size: str = "30 seconds") -> DataFrame:
     """Completion time, attempts and approval rate per tumbling window and channel."""
     grouped = applications.groupBy(
-        F.window(EVENT_TIME, size).alias("window"), "application_channel"
+        _window(applications, size), "application_channel"
     ).agg(
         F.avg(F.col("application_completion_time").cast("double")).alias("avg_completion_time"),
         F.avg(F.col("number_of_attempts").cast("double")).alias("avg_attempts"),

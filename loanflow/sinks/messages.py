@@ -53,6 +53,14 @@ def write_messages(messages: DataFrame, sink: MessageSink) -> None:
         raise TypeError(f"not a message sink: {type(sink).__name__}")
 
 
+def write_batch(messages: DataFrame, sink: MessageSink, batch_id: int) -> None:
+    """Write a micro-batch of messages; in a folder, a batch that is repeated after a restart replaces itself."""
+    if isinstance(sink, FolderSink):
+        messages.write.mode("overwrite").parquet(f"{sink.path}/batch={batch_id}")
+    else:
+        write_messages(messages, sink)
+
+
 def stream_messages(
     messages: DataFrame,
     sink: MessageSink,

@@ -23,6 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table's files as a stream; the pattern lets a table be one file or a folder."""
+    schema = read_table(spark, folder, name).schema
+    return spark.readStream.schema(schema).parquet(f"{table_path(folder, name)}*")
+
+
 def applications(spark: SparkSession, folder: str) -> DataFrame:
     """Landed application events, one row per delivery."""
     return read_table(spark, folder, APPLICATIONS)

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +29,10 @@ from loanflow.functions.codec import decode_json, encode_result, payload_text
 from loanflow.model import APPLICATION_EVENT, TOPIC_RECORD
 from loanflow.operators import alerts, risk, windows
 from loanflow.operators.enrich import enrich_applications
-from loanflow.sinks.messages import FolderSink, MessageSink, stream_messages
+from loanflow.sinks.messages import FolderSink, MessageSink, stream_messages, write_batch
 from loanflow.sources.messages import decode_applications
 from loanflow.sources.profile_store import lookup_profiles
+from loanflow.streaming.closed_windows import closed_windows
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +77,17 @@ class Started:
     failures: dict[str, str] = field(default_factory=dict)
 
     def await_all(self) -> None:
-        for q in self.queries.values():
-            q.awaitTermination()
-        for name, q in self.queries.items():
-            if q.exception() is not None:
-                raise RuntimeError(f"stream {name} failed: {q.exception()}")
+        """Wait until every query has ended; the first that fails stops the others and raises its error."""
+        running = dict(self.queries)
+        while running:
+            for name, q in list(running.items()):
+                try:
+                    if q.awaitTermination(1):
+                        del running[name]
+                except StreamingQueryException as exc:
+                    for other in self.queries.values():
+                        other.stop()
+                    raise RuntimeError(f"stream {name} failed: {exc}") from exc
 
 
 def start_each(
@@ -113,16 +121,24 @@ def embedded_analytics(
     decoded with its nested profile. Values that do not decode contribute
     nothing to the windows (no event time) and raise no alert.
     """
-    events = decode_applications(records, embedded_profile=True)
+    arrival = ["arrived_at", "partition", "offset"]
+    events = decode_applications(records.withColumnRenamed("timestamp", "arrived_at"), embedded_profile=True, keep=arrival)
 
     def builder(name: str) -> Callable[[], StreamingQuery]:
         def build() -> StreamingQuery:
-            if name in ("risk", "fraud"):
-                rows = alert_result(events, name)
-            else:
-                rows = windowed_result(events, name)
+            if name not in ("risk", "fraud"):
+                return closed_windows(
+                    events,
+                    name,
+                    lambda rows, batch_id: write_batch(json_values(rows), sinks[name], batch_id),
+                    state=f"{checkpoint_root}/{name}-windows",
+                    checkpoint=f"{checkpoint_root}/{name}",
+                    arrival=arrival,
+                    query_name=f"embedded_{name}",
+                    trigger=trigger,
+                )
             return stream_messages(
-                json_values(rows),
+                json_values(alert_result(events, name)),
                 sinks[name],
                 query_name=f"embedded_{name}",
                 checkpoint=f"{checkpoint_root}/{name}",
