@@ -4,8 +4,10 @@ Labels mark whole documents. Words and word beginnings that stand in toxic
 documents far more often than chance allows become markers, and a toxic
 document's words with a marker are the labelled toxic tokens. The field learns
 from them how a marker and the neighbouring words' tags make a word toxic.
-Forward-backward gives each word's marginal; a logistic function of their sum
-scores the document, and words with a high marginal are its offending spans.
+Forward-backward gives each word's marginal, and words with a high marginal are
+the offending spans. Clean text holds some toxic words too, the more the longer
+it is: a logistic function of how far a document's toxic words exceed what its
+length gives by chance is its score.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from loanflow.session import checkpoint_root
 
 SAMPLE_ROWS = 10_000  # labelled documents of either class that markers are learnt from
 FIELD_ROWS = 200  # documents of either class that the field is fitted to
+ASIDE = 5  # one in so many clean documents shows how often clean text holds markers by chance
 MOST_MARKERS = 20_000
 LEAST_ODDS = 4.0  # log of how many times as often a marker stands in toxic documents
 LEAST_EVIDENCE = 20.0  # log-likelihood ratio (G) of a marker; chance reaches it once in 100,000
@@ -123,6 +126,7 @@ def chains(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 class ToxicityModel:
     markers: dict[bytes, float]
     field: Field
+    chance: float  # toxic words that clean text holds per word
     offset: float  # of the document score's logit
     slope: float
 
@@ -139,13 +143,21 @@ class ToxicityModel:
         return out.ravel()[place], at
 
     def scores(self, marginals: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.offset + self.slope * toxic_words(marginals, at))))
+        logit = self.offset + self.slope * excess(toxic_words(marginals, at), self.chance * np.diff(at))
+        return 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
 
 
 def toxic_words(marginals: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The log of each text's expected number of toxic words; words that are hardly toxic add nothing, however many."""
+    """Each text's expected number of toxic words; words that are hardly toxic add nothing, however many."""
     total = np.concatenate(([0.0], np.cumsum(np.where(marginals >= 0.05, marginals, 0.0))))
-    return np.log(0.1 + np.maximum(0.0, total[at[1:]] - total[at[:-1]]))
+    return np.maximum(0.0, total[at[1:]] - total[at[:-1]])
+
+
+def excess(found: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How far counts lie above (or below) Poisson expectations, in standard deviations: the signed root of the deviance."""
+    ratio = np.where(found > 0, found, 1.0) / np.where(expected > 0, expected, 1.0)
+    deviance = 2 * (found * np.log(ratio) - found + expected)
+    return np.sign(found - expected) * np.sqrt(np.maximum(0.0, deviance))
 
 
 def find_markers(labelled: DataFrame) -> dict[bytes, float]:
@@ -190,31 +202,54 @@ def train(documents: DataFrame, labels: DataFrame, seed: int = 1) -> ToxicityMod
     sample = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("id")).select("doc_id", "text", "toxic").checkpoint()
     share = known.agg(F.avg("toxic")).first()[0]
     if sample.select("toxic").distinct().count() < 2:
-        return ToxicityModel({}, Field(), 0.0, 0.0)
+        return ToxicityModel({}, Field(), 0.0, 0.0, 0.0)
     markers = find_markers(sample)
     chosen = [sample.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(FIELD_ROWS) for y in (0, 1)]
-    return _fitted_model(chosen[0].union(chosen[1]), markers, share)
+    fitting = chosen[0].union(chosen[1])
+    field = _fitted_field(fitting, markers)
+    # Markers are rare in the clean texts they were learnt from, so chance is measured on others, with markers learnt without those.
+    aside = (F.col("toxic") == 0) & (F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(ASIDE)) == 0)
+    unseen = _toxic_counts(sample.where(aside), ToxicityModel(find_markers(sample.where(~aside)), field, 0.0, 0.0, 0.0))
+    chance = (unseen.found.sum() + 1) / (unseen.words.sum() + 1000)  # one in 1000 words until clean text says otherwise
+    seen = _toxic_counts(fitting, ToxicityModel(markers, field, 0.0, 0.0, 0.0))
+    offset, slope = fitted_logit(excess(seen.found.to_numpy(), chance * seen.words.to_numpy()), seen.toxic.to_numpy(), share)
+    return ToxicityModel(markers, field, float(chance), offset, slope)
 
 
-def _fitted_model(sample: DataFrame, markers: dict[bytes, float], share: float) -> ToxicityModel:
-    """The field and the document score, fitted in one task to a sample of 2 * FIELD_ROWS documents at most."""
+def _fitted_field(sample: DataFrame, markers: dict[bytes, float]) -> Field:
+    """The field, fitted in one task to a sample of 2 * FIELD_ROWS documents at most."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
         texts, toxic = utf8(rows.column("text").combine_chunks()), rows.column("toxic").to_numpy()
-        emissions = Emissions(markers)
-        evidence, at = emissions.of(texts)
-        model = ToxicityModel(markers, Field(), 0.0, 0.0)
+        evidence, at = Emissions(markers).of(texts)
+        field = Field()
         if len(evidence) and markers:
             tags = np.repeat(toxic, np.diff(at)) * (evidence > 0)
             grid, real, _ = chains(evidence, at)
-            model.field = Field.fitted(grid, real, chains(tags, at)[0])
-        offset, slope = fitted_logit(toxic_words(*model.word_marginals(texts, emissions)), toxic, share)
-        values = [model.field.bias, model.field.weight, *model.field.moves[0], *model.field.moves[1], offset, slope]
-        yield pa.RecordBatch.from_arrays([pa.array([values], pa.list_(pa.float64()))], ["found"])
+            field = Field.fitted(grid, real, chains(tags, at)[0])
+        yield pa.RecordBatch.from_arrays([pa.array([[field.bias, field.weight, *field.moves[0], *field.moves[1]]], pa.list_(pa.float64()))], ["found"])
+
+    bias, weight, *moves = sample.select("text", "toxic").coalesce(1).mapInArrow(fit, "found array<double>").first().found
+    return Field(bias, weight, (tuple(moves[:2]), tuple(moves[2:])))
 
-    bias, weight, *moves, offset, slope = sample.select("text", "toxic").coalesce(1).mapInArrow(fit, "found array<double>").first().found
-    return ToxicityModel(markers, Field(bias, weight, (tuple(moves[:2]), tuple(moves[2:]))), offset, slope)
+
+def _toxic_counts(sample: DataFrame, model: ToxicityModel) -> pd.DataFrame:
+    """Toxic words (found) and all words of each labelled document; SAMPLE_ROWS rows of numbers at most."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        emissions = Emissions(model.markers)
+        for batch in batches:
+            found, words = [], []
+            for chunk in chunks(utf8(batch.column("text"))):
+                marginals, at = model.word_marginals(chunk, emissions)
+                found += toxic_words(marginals, at).tolist()
+                words += np.diff(at).tolist()
+            columns = [pa.array(found, pa.float64()), pa.array(words, pa.int64()), batch.column("toxic")]
+            yield pa.RecordBatch.from_arrays(columns, ["found", "words", "toxic"])
+
+    rows = sample.select("text", F.col("toxic").cast("int").alias("toxic")).mapInArrow(count, "found double, words long, toxic int").collect()
+    return pd.DataFrame(rows, columns=["found", "words", "toxic"])
 
 
 def fitted_logit(x: np.ndarray, y: np.ndarray, share: float, cost: float = 0.01) -> tuple[float, float]:

@@ -51,6 +51,28 @@ def test_held_out_documents(spark):
     assert without_toxic(frame, model).columns == frame.columns
 
 
+def test_length_alone_is_not_toxic(spark):
+    # Invented texts: clean ones hold an invented insult once in 10,000 words, so the longest holds about 20.
+    r = random.Random(11)
+    common = [f"word{i}" for i in range(300)]
+    texts, toxic = [], []
+    for i in range(1500):
+        toxic.append(int(i % 5 == 0))
+        words = r.choices(common, k=100)
+        for _ in range(3 if toxic[-1] else r.random() < 0.01):
+            words[r.randrange(100)] = "grumblefink"
+        texts.append(" ".join(words))
+    for every in (10_000, 1000):
+        words = r.choices(common, k=200_000)
+        words[::every] = ["grumblefink"] * len(words[::every])
+        texts.append(" ".join(words))
+    frame = documents(spark, texts)
+    model = train(frame, spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int"))
+    scores = {row.doc_id: row.score for row in score_toxicity(frame, model).collect()}
+    assert scores[1500] < 0.7 <= scores[1501]
+    assert np.mean([(scores[i] >= 0.7) == bool(y) for i, y in enumerate(toxic)]) > 0.97
+
+
 def test_one_class_alone_teaches_nothing(spark):
     frame = documents(spark, ["a b", None])
     model = train(frame, spark.createDataFrame([(0, 0)], "doc_id long, toxic int"))
