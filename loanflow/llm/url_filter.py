@@ -1,9 +1,11 @@
 """URL verdicts from rules, and for hosts without a rule from trust over the link graph.
 
 Pages that rules allow give their host trust, pages that rules block give it
-distrust. Personalised PageRank carries trust along links and distrust against
-them: what trusted hosts link to earns trust, what links to blocked hosts loses
-it. Each host is then judged by what it has per page of its own.
+distrust. What trusted hosts link to earns trust, what links to blocked hosts
+earns distrust. A host's distrust is the chance that a walk along links from one
+of its pages ends on a blocked page, its trust the chance that a walk against
+links ends on an allowed one. So neither the sizes of hosts nor the number of
+others that link to the same place matter.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ BLOCK = ("net/", "example.com/de/")
 ALLOW = ("example.net/en/", "org/fr/")
 
 DAMPING = 0.85
-STEPS = 6  # what is left of a seed's weight after as many links is below 40 %, spread over ever more hosts
+STEPS = 6  # links that are followed before looking whether the chances have settled
+SETTLED = 0.01
 THRESHOLD = 0.5
 
 AUTHORITY = r"://([^/?#]*)"
@@ -62,44 +65,54 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.union(family).union(family.select("linked", "host", "weight")).groupBy("host", "linked").agg(F.sum("weight").alias("weight"))
 
 
-def propagated(seeds: DataFrame, links: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """(kind, host, rank): personalised PageRank of ``seeds`` (kind, host, seed).
+def propagated(seeds: DataFrame, links: DataFrame, steps: int = STEPS, damping: float = DAMPING, settled: float = SETTLED) -> DataFrame:
+    """(kind, host, chance): how likely a walk from a host ends on pages that rules judged.
 
-    Kind ``trust`` follows links, kind ``distrust`` follows them backwards. Of a
-    host's rank, the share ``damping`` goes on to its neighbours in each step.
+    ``seeds`` (host, trust, distrust) holds the shares of each host's pages that
+    are allowed and blocked; there a walk ends. From other pages it goes on with
+    probability ``damping``: for kind ``distrust`` along links, for kind ``trust``
+    against them.
     """
-    forth = links.select(F.lit("trust").alias("kind"), "host", "linked", "weight")
-    back = links.select(F.lit("distrust").alias("kind"), F.col("linked").alias("host"), F.col("host").alias("linked"), "weight")
+    forth = links.select(F.lit("distrust").alias("kind"), "host", "linked", "weight")
+    back = links.select(F.lit("trust").alias("kind"), F.col("linked").alias("host"), F.col("host").alias("linked"), "weight")
     edges = forth.union(back)
     all_links = edges.groupBy("kind", "host").agg(F.sum("weight").alias("all"))
-    edges = edges.join(all_links, ["kind", "host"]).select("kind", "host", "linked", (F.col("weight") / F.col("all")).alias("share")).checkpoint()
-    start = seeds.select("kind", "host", ((1 - damping) * F.col("seed")).alias("rank"))
-    rank = start
-    for _ in range(steps):
-        moved = rank.join(edges, ["kind", "host"]).select("kind", F.col("linked").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank"))
-        rank = start.union(moved).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-    return rank
+    going_on = damping * (1 - F.coalesce(F.col("trust") + F.col("distrust"), F.lit(0.0)))
+    shares = edges.join(all_links, ["kind", "host"]).join(seeds, "host", "left")
+    edges = shares.select("kind", "host", "linked", (going_on * F.col("weight") / F.col("all")).alias("share")).where("share > 0").checkpoint()
+    ends = F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "chance")
+    start = seeds.select("host", ends).where("chance > 0").select("kind", "host", "chance").checkpoint()
+    known, grown = start, 1.0
+    while grown > settled:  # chances only grow, and by ever less
+        chance = known
+        for _ in range(steps):
+            ahead = chance.select("kind", F.col("host").alias("linked"), "chance")
+            moved = edges.join(ahead, ["kind", "linked"]).select("kind", "host", (F.col("share") * F.col("chance")).alias("chance"))
+            chance = start.union(moved).groupBy("kind", "host").agg(F.sum("chance").alias("chance"))
+        chance = chance.checkpoint()
+        before = known.withColumnRenamed("chance", "before")
+        growth = F.max(F.col("chance") - F.coalesce("before", F.lit(0.0)))
+        known, grown = chance, chance.join(before, ["kind", "host"], "left").agg(growth).first()[0] or 0.0
+    return known
 
 
 def judge_pages(pages: DataFrame, block: tuple[str, ...] = BLOCK, allow: tuple[str, ...] = ALLOW, threshold: float = THRESHOLD) -> DataFrame:
     """page_id, host, path, rule and verdict of every page, and its host's distrust.
 
     The longest fitting rule decides. Without one the page is blocked if its
-    host has gathered ``threshold`` more distrust than trust, in blocked or
-    allowed pages per page of its own. Pages without a host, or with a host that
-    nothing is known about, are allowed.
+    host's distrust exceeds its trust by ``threshold``; the column distrust holds
+    this difference. Pages without a host, or with a host that nothing is known
+    about, are allowed.
     """
     checkpoint_root(pages.sparkSession)
     url = F.col("url").cast("string")
     parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), "html")
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), (*block, *allow)))
     judged = ruled.withColumn("ruled", F.when(F.col("rule").isin(*block), "block").when(F.col("rule").isNotNull(), "allow"))
-    hosts = judged.groupBy("host").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("ruled") == "allow").alias("allowed"), F.count_if(F.col("ruled") == "block").alias("blocked")
-    )
-    seeds = hosts.select("host", F.explode(F.create_map(F.lit("trust"), "allowed", F.lit("distrust"), "blocked")).alias("kind", "seed")).where("seed > 0")
-    signed = F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(-F.col("rank"))
-    balance = propagated(seeds, host_links(parts)).groupBy("host").agg(F.sum(signed).alias("balance"))
-    distrust = hosts.join(balance, "host", "left").select("host", (F.coalesce("balance", F.lit(0.0)) / F.col("pages")).alias("distrust"))
+    share = lambda verdict: F.count_if(F.col("ruled") == verdict) / F.count("*")
+    hosts = judged.groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust")).checkpoint()
+    signed = F.when(F.col("kind") == "distrust", F.col("chance")).otherwise(-F.col("chance"))
+    balance = propagated(hosts, host_links(parts)).groupBy("host").agg(F.sum(signed).alias("balance"))
+    distrust = hosts.join(balance, "host", "left").select("host", F.coalesce("balance", F.lit(0.0)).alias("distrust"))
     verdict = F.coalesce("ruled", F.when(F.col("distrust") >= threshold, "block").otherwise("allow"))
     return judged.drop("html").join(distrust, "host").select("page_id", "host", "path", "rule", verdict.alias("verdict"), "distrust")

@@ -28,6 +28,16 @@ def test_rules_and_link_trust(spark):
         assert row.verdict == (RULES[rule] if rule else "block" if "farm.io" in host else "allow")
 
 
+def test_distrust_does_not_depend_on_size(spark):
+    to = lambda *hosts: " ".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    pages = {"bad.net": "", "farm.io": to("bad.net"), "farther.io": to("farm.io"), "mixed.io": to("bad.net", "a.io", "b.io", "c.io"), "fr.org": to("named.io"), "named.io": to("bad.net")}
+    rows = [(f"http://{host}/fr/{i}", html) for host, html in pages.items() for i in range(40)]
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    verdicts = {(r.host, r.verdict) for r in judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    blocked = {"bad.net", "farm.io", "farther.io"}
+    assert verdicts == {(host, "block" if host in blocked else "allow") for host in pages}
+
+
 def test_license_phrases_and_notices(spark, odd_texts):
     r = random.Random(10)
     parts = ["Under the MIT License", "cc-by-nc", "CC BY", "nc", "Apache License, Version 2.0", "the", "é", "K", "\n", "...", "under the mit"]
