@@ -21,6 +21,11 @@ NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that prove a label by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+# How the GNU licences' own file headers name the licence. The version follows only later, and the
+# lesser licence's header differs in one word, so the whole wording is the phrase that must stand there.
+GPL_HEADER = "gnu general public license as published by the free software foundation"
+LGPL_HEADER = "gnu lesser general public license as published by the free software foundation"
+
 # Notices as they are usually written, with the phrase that must stand in each.
 NOTICES = [
     ("mit", "released under the mit license", "mit license"),
@@ -28,6 +33,13 @@ NOTICES = [
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("gpl-2", "this program is licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3", f"under the terms of the {GPL_HEADER} either version 3 of the license", f"{GPL_HEADER} either version 3 of the license"),
+    ("gpl-3", f"under the terms of the {GPL_HEADER} version 3", f"{GPL_HEADER} version 3"),
+    ("gpl-3", "under the terms of the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", f"under the terms of the {GPL_HEADER} either version 2 of the license", f"{GPL_HEADER} either version 2 of the license"),
+    ("gpl-2", f"under the terms of the {GPL_HEADER} version 2", f"{GPL_HEADER} version 2"),
+    ("gpl-2", "under the terms of the gnu general public license version 2", "gnu general public license version 2"),
+    ("lgpl", f"under the terms of the {LGPL_HEADER}", LGPL_HEADER),
     ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),

@@ -55,3 +55,27 @@ def test_license_phrases_and_notices(spark, odd_texts):
         assert set(filter(None, rows[i].base_labels.split(","))) <= set(rows[i].labels.split(",")) | {""}
         assert 0 <= rows[i].score <= 1
     assert [rows[len(texts) - k].labels for k in (4, 3, 2, 1)] == ["gpl-3", "gpl-3", "all-rights-reserved", ""]
+
+
+def test_gnu_file_headers(spark):
+    header = """
+ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License{} as published by
+ * the Free Software Foundation{}
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+ * GNU {}General Public License for more details."""
+    later = "either version {} of the License, or\n * (at your option) any later version."
+    headers = [
+        ("gpl-3", header.format(":", "", "", ", " + later.format(3), "")),
+        ("gpl-2", header.format(";", "", "", "; " + later.format(2), "")),
+        ("gpl-2", header.format(";", "", "", "; version 2 of the License.", "")),
+        ("gpl-2", header.format(";", "", " version 2", ".", "")),
+        ("lgpl", header.format(";", "Lesser ", "", "; " + later.format("2.1"), "Lesser ")),
+        ("lgpl", header.format(":", "Lesser ", "", ", " + later.format(3), "Lesser ")),
+        ("", header.format(":", "Affero ", "", ", " + later.format(3), "Affero ")),
+    ]
+    found = {row.doc_id: row.labels for row in scan_licenses(documents(spark, [text for _, text in headers])).collect()}
+    assert [found[i] for i in range(len(headers))] == [label for label, _ in headers]
