@@ -4,7 +4,8 @@ A public vocabulary, trained on ordinary text, cuts ordinary words into few,
 varied tokens. How many letters it covers per token, how often it falls back
 to single bytes and how varied its tokens are tell ordinary text from shouting,
 symbol noise, repetition and broken encodings. What is ordinary differs between
-scripts and languages, so each has its own bands.
+scripts and languages, so each has its own bands; and as it differs between
+collections too, a text also has to come near the median of its language there.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanflow.llm.text import WordHashes, chunks, mix, starts, utf8_values, window_hashes
+from loanflow.session import scratch_path
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 SYMBOLS = b"#*$%&|<>"
@@ -52,6 +54,7 @@ BANDS = {
     "greek": Band(0.70, 4.0, 0.30, 0.35),
     "other": Band(0.20, 6.0, 0.95, 0.30),
 }
+LEAST_OF_MEDIAN = 0.8  # letters per token, as a share of the median of all texts in the same language and script
 LEAST_TOKENS = 150  # shorter texts say too little about fertility and pass
 
 
@@ -153,8 +156,8 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 MEASURES = ["letters_per_token", "fallback_share", "entropy"]
 
 
-def _judged(documents: DataFrame, path: str, bands: dict[str, Band], least_tokens: int) -> DataFrame:
-    """Each row as ``document``, its measures as ``found``, and both verdicts."""
+def _judged(documents: DataFrame, columns: list[str], path: str, bands: dict[str, Band], least_tokens: int) -> DataFrame:
+    """Each row's ``columns`` as ``document``, its measures as ``found``, and both verdicts."""
 
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hashes, pieces = WordHashes(), vocabulary(path)
@@ -165,7 +168,9 @@ def _judged(documents: DataFrame, path: str, bands: dict[str, Band], least_token
     kinds = [T.StructField(c, T.LongType()) for c in COUNTS] + [T.StructField(c, T.DoubleType()) for c in MEASURES]
     # Marked so that Spark measures once, not again for every filter on a verdict.
     measures = F.pandas_udf(measured, T.StructType([*kinds, T.StructField("script", T.StringType())])).asNondeterministic()
-    rows = documents.select(F.struct(*documents.columns).alias("document"), measures(F.col("text").cast("string")).alias("found"))
+    stored = scratch_path(documents.sparkSession, "text-measures")  # the medians need all measures before the first verdict
+    documents.select(F.struct(*columns).alias("document"), measures(F.col("text").cast("string")).alias("found")).write.parquet(stored)
+    rows = documents.sparkSession.read.parquet(stored)
 
     def within(band: Band) -> Column:
         return (
@@ -179,7 +184,13 @@ def _judged(documents: DataFrame, path: str, bands: dict[str, Band], least_token
     for name, band in bands.items():
         ordinary = F.when(known == name, within(band)).otherwise(ordinary)
     failed = (F.col("found.n_words") < 20) | (100 * F.col("found.n_repeat_words") > 30 * F.col("found.n_words"))
-    return rows.select("document", "found", failed.alias("base_failed"), (~failed & ((F.col("found.n_tokens") < least_tokens) | ordinary)).alias("kept"))
+    long = F.col("found.n_tokens") >= least_tokens
+    median = F.percentile_approx("found.letters_per_token", 0.5).alias("median")
+    medians = rows.where(~failed & long).groupBy(F.col("document.lang").alias("lang"), F.col("found.script").alias("script")).agg(median)
+    same = (F.col("document.lang") == F.col("lang")) & (F.col("found.script") == F.col("script"))
+    rows = rows.join(F.broadcast(medians), same, "left")  # one row for each language and script
+    near = F.coalesce(F.col("found.letters_per_token") >= LEAST_OF_MEDIAN * F.col("median"), F.lit(True))
+    return rows.select("document", "found", failed.alias("base_failed"), (~failed & (~long | (ordinary & near))).alias("kept"))
 
 
 def judge_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BANDS, least_tokens: int = LEAST_TOKENS) -> DataFrame:
@@ -187,11 +198,12 @@ def judge_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BAND
 
     Texts of less than 20 words, or with more than 30 % of their words in
     repeated 8-word windows, fail at once; so an empty or null text does. A null
-    or unknown lang is judged by script. ``path`` is the vocabulary's file.
+    or unknown lang is judged by script; without a lang there is no median to
+    come near, as a script's languages differ. ``path`` is the vocabulary's file.
     """
-    return _judged(documents, path, bands, least_tokens).select("document.doc_id", "found.*", "base_failed", "kept")
+    return _judged(documents, ["doc_id", "lang"], path, bands, least_tokens).select("document.doc_id", "found.*", "base_failed", "kept")
 
 
 def documents_of_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BANDS, least_tokens: int = LEAST_TOKENS) -> DataFrame:
     """The rows of ``documents`` that are kept, with all their columns."""
-    return _judged(documents, path, bands, least_tokens).where("kept").select("document.*")
+    return _judged(documents, documents.columns, path, bands, least_tokens).where("kept").select("document.*")

@@ -41,3 +41,21 @@ def test_ordinary_text_stays_and_noise_goes(spark):
     frame = documents(spark, [ordinary, noise, None])
     assert [r.text for r in documents_of_quality(frame, tokenizer_path(name=VOCABULARY_FILE)).collect()] == [ordinary]
     assert documents_of_quality(frame.limit(0), tokenizer_path(name=VOCABULARY_FILE)).columns == frame.columns
+
+
+def test_shouting_and_symbols_stand_out_from_their_language(spark):
+    sentences = [
+        "The committee met on Tuesday to discuss the new library building and heard from several residents who live near the site.",
+        "Most of them welcomed the plan but asked for more trees, better lighting along the path, and a place where children could read outside.",
+        "An architect explained how the roof would collect rain for the garden, while the treasurer warned that costs had risen since last spring.",
+        "After a short break they agreed to publish a revised drawing before the end of the month and to invite comments from every school in town.",
+        "Fishermen along the northern coast reported that the harbour froze earlier than usual and that several boats could not leave before noon.",
+        "Her grandmother kept a notebook of recipes, weather observations and small drawings, which the museum now displays beside the old kitchen table.",
+        "Engineers tested the bridge with heavy trucks during the night and found that its northern support had moved by less than a finger's width.",
+        "Because the train was late, the orchestra began without its second violinist, who arrived during the applause and bowed with everyone else.",
+    ]
+    ordinary = [" ".join(sentences[i:] + sentences[:i]) for i in range(6)]
+    # Noise that is made up for the test.
+    noise = [ordinary[0].upper(), " ".join(w + "#*$%" * (i % 2) for i, w in enumerate(ordinary[1].split()))]
+    kept = documents_of_quality(documents(spark, [*ordinary, *noise]), tokenizer_path(name=VOCABULARY_FILE)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(6))
