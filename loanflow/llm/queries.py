@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanflow.llm.clustering import cluster_vectors
 from loanflow.llm.encoding import encoding_digests, tokenizer_path
-from loanflow.llm.mixing import words_taken
+from loanflow.llm.exact_duplicates import exact_duplicates, text_digest
 from loanflow.llm.licenses import scan_licenses
+from loanflow.llm.membership import broadcast_if_small
+from loanflow.llm.mixing import words_taken
 from loanflow.llm.near_duplicates import near_duplicates
 from loanflow.llm.neighbours import nearest_neighbours
 from loanflow.llm.quality import VOCABULARY_FILE, judge_quality
@@ -15,7 +18,8 @@ from loanflow.llm.sharding import assign_shards
 from loanflow.llm.token_files import token_file_digests, write_token_files
 from loanflow.llm.toxicity import score_toxicity, train
 from loanflow.llm.url_filter import judge_pages
-from loanflow.session import scratch_path
+from loanflow.llm.vector_codes import encode_vectors
+from loanflow.session import checkpoint_root, scratch_path
 from loanflow.sources.tables import read_table
 
 SHARDS = 24
@@ -83,3 +87,23 @@ def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def deduplicate_exactly(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, and which of several equal ones stays."""
+    documents = read_table(spark, folder, "documents").withColumn("text_sha256", text_digest("text"))
+    return exact_duplicates(documents, "doc_id", "text_sha256").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 40 clusters."""
+    return cluster_vectors(read_table(spark, folder, "embeddings"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors as codes of four bytes, with what that loses of each vector and of each label's vectors."""
+    checkpoint_root(spark)
+    codes = encode_vectors(read_table(spark, folder, "embeddings"), "vec_id", "label").checkpoint()
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    found = codes.join(broadcast_if_small(labels), F.col("label").eqNullSafe(F.col("of")))
+    return found.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
