@@ -8,12 +8,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
 
 # Words are runs of anything but the six ASCII white-space characters, which is
 # how ``bytes.split()`` cuts UTF-8.
 WORD = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+BATCH_ROWS = 1000
+
+
+def in_small_batches(documents: DataFrame) -> DataFrame:
+    """The same documents, of which Spark hands Python at most BATCH_ROWS at a time.
+
+    Texts are much longer than the values Spark's default of 10,000 rows is made
+    for. This changes the session's setting, unless it is as low already.
+    """
+    conf, name = documents.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, BATCH_ROWS)
+    return documents
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -42,7 +56,7 @@ def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]
 class WordHashes(dict):
     """Remembers the 64-bit hash of each word it has met; forgets all of them when it grows too large."""
 
-    def __init__(self, most: int = 1_000_000):
+    def __init__(self, most: int = 200_000):
         self.most = most
 
     def __missing__(self, word: bytes) -> int:
