@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanflow.llm.components import connected_components
-from loanflow.llm.text import WordHashes, chunks, mix, starts, utf8, window_hashes
+from loanflow.llm.membership import marked
+from loanflow.llm.text import WordHashes, chunks, in_small_batches, mix, starts, utf8, window_hashes
 from loanflow.session import checkpoint_root
 
 # 40 bands of 6 minima find a pair of similarity 0.8 with probability 1 - 5e-6.
@@ -91,7 +92,7 @@ def sketches(documents: DataFrame, words: int, bands: int = BANDS, rows: int = R
             columns = [pa.array(c, kind) for c, kind in zip(zip(*out), kinds)] if out else [pa.array([], kind) for kind in kinds]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
-    source = documents.select("doc_id", "text")
+    source = in_small_batches(documents).select("doc_id", "text")
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(sketch, f"doc_id {kind}, n_shingles long, set_a long, set_b long, signature binary, bands array<long>")
 
@@ -110,6 +111,11 @@ def _alike(pairs: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(agree, pairs.select("a", "b").schema)
 
 
+def _texts(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that ``ids`` names, and of few others: what a join on doc_id has to shuffle."""
+    return marked(documents.select("doc_id", "text"), ids, "doc_id").where("may_match").drop("may_match")
+
+
 def _shingle_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """doc_id and the whole shingle set (sorted 64-bit hashes) of the documents that ``ids`` names."""
 
@@ -119,7 +125,7 @@ def _shingle_sets(documents: DataFrame, ids: DataFrame, words: int) -> DataFrame
             sets = pa.array([found.tobytes() for found in shingles.of(utf8(batch.column("text")))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], ["doc_id", "shingles"])
 
-    chosen = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    chosen = _texts(documents, ids).join(ids, "doc_id", "left_semi")
     return chosen.mapInArrow(draw, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, shingles binary")
 
 
@@ -179,8 +185,10 @@ def _linked(pairs: DataFrame, documents: DataFrame, words: int, percent: int) ->
             keep = [reaches(sets[a], sets[b], percent) for a, b in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    for side in ("a", "b"):
-        pairs = pairs.join(documents.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+    pairs = pairs.checkpoint()
+    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    for side in ("b", "a"):  # many pairs share their a, so its text comes last and isn't shuffled with each of them
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
     return pairs.mapInArrow(compare, pairs.select("a", "b").schema)
 
 
@@ -240,10 +248,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents less all but one (the smallest doc_id) of each group; of rows that repeat a doc_id one stays.
+    """The documents less all but one (the smallest doc_id) of each group.
 
-    Rows without doc_id can't be told apart and all stay.
+    Of rows that repeat both doc_id and text one stays; if only the doc_id is the
+    same, they count as one document with several texts, which goes only if each of
+    them has a near copy that stays. Rows without doc_id can't be told apart and all stay.
     """
-    kept = near_duplicates(documents, words, percent).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    named = documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return named.union(documents.where("doc_id is null"))
+    found = near_duplicates(documents, words, percent).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    doubtful = found.where("not kept or rows > 1").checkpoint()
+    rows = marked(documents, doubtful, "doc_id")  # most documents pass without being shuffled
+    dropped = doubtful.where("not kept").select("doc_id")
+    rest = rows.where("may_match and doc_id is not null").join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return rows.where("not may_match or doc_id is null").select(*documents.columns).union(rest.dropDuplicates(["doc_id", "text"]))

@@ -78,5 +78,5 @@ def test_repeated_and_missing_ids(spark):
     rows = near_duplicates(frame).collect()
     assert len(rows) == 6
     assert {(r.doc_id, r.component_id, r.kept) for r in rows} == {(5, 5, True), (9, 5, False), (None, None, True)}
-    assert sorted(str(r.doc_id) for r in without_near_duplicates(frame).collect()) == ["5", "None", "None"]
+    assert sorted(str(r.doc_id) for r in without_near_duplicates(frame).collect()) == ["5", "5", "None", "None"]  # 5 has two texts
     assert near_duplicates(documents(spark, [])).count() == 0
