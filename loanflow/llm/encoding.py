@@ -9,6 +9,7 @@ encoded once per worker and then looked up.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -19,10 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanflow.llm.text import chunks, starts, utf8
+from loanflow.llm.text import chunks, in_small_batches, starts, utf8
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 IDS = np.dtype("<u4")
+ENTRY_BYTES = 200  # what Python takes to remember a fragment, besides its bytes and ids
+DIGESTED_TOGETHER = 1 << 16  # ids of a text
+ENCODED_TOGETHER = 4096  # fragments; the tokenizer returns far more about each than its ids
 
 
 def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
@@ -40,7 +44,7 @@ def byte_alphabet() -> dict[str, int]:
 class Codec:
     """Encodes and decodes as the tokenizer file's own library does, whole texts at a time."""
 
-    def __init__(self, path: str, most_fragments: int = 500_000):
+    def __init__(self, path: str, most_bytes: int = 64 << 20):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
@@ -63,7 +67,7 @@ class Codec:
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._cut = self._forced_pairs()
         self._known: dict[bytes, bytes] = {}
-        self._most = most_fragments
+        self._held, self._most = 0, most_bytes
 
     def _forced_pairs(self) -> np.ndarray:
         """For each byte pair whether a text may be cut between the two.
@@ -103,11 +107,15 @@ class Codec:
         for chunk in chunks(texts):
             begins = starts(np.array([len(t) for t in chunk]))
             pieces, first = self.fragments(b"".join(chunk), begins)
-            if len(self._known) > self._most:
+            if self._held > self._most:
                 self._known.clear()
+                self._held = 0
             new = list(set(pieces).difference(self._known))
-            encoded = self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in new], add_special_tokens=False)
-            self._known.update((p, np.array(e.ids, IDS).tobytes()) for p, e in zip(new, encoded))
+            for i in range(0, len(new), ENCODED_TOGETHER):
+                some = new[i : i + ENCODED_TOGETHER]
+                for piece, e in zip(some, self.tokenizer.encode_batch([p.decode("utf-8", "replace") for p in some], add_special_tokens=False)):
+                    self._known[piece] = found = np.array(e.ids, IDS).tobytes()
+                    self._held += len(piece) + len(found) + ENTRY_BYTES
             ids = list(map(self._known.__getitem__, pieces))
             first = first.tolist()
             out += [b"".join(ids[a:b]) for a, b in zip(first, first[1:])]
@@ -142,7 +150,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
             values = pa.array(np.frombuffer(b"".join(ids), IDS).view(np.int32))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "token_ids"])
 
-    rows = documents.select("doc_id", "text")
+    rows = in_small_batches(documents).select("doc_id", "text")
     return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids array<int>")
 
 
@@ -162,11 +170,25 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def encoding_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
-    """Per document the number of tokens and the SHA-256 of its ids (decimal, comma-joined) and of their text."""
-    decoded = decode_documents(encode_documents(documents, tokenizer), tokenizer)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
-    )
+    """Per document the number of tokens and the SHA-256 of its ids (decimal, comma-joined) and of their text.
+
+    Texts are encoded, decoded and digested in one step, a few at a time, so that neither ids nor decoded texts pile up.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = codec(tokenizer)
+        for batch in batches:
+            found: list[tuple[int, str, str]] = []
+            for chunk in chunks(utf8(batch.column("text"))):
+                for encoded in known.encode(chunk):
+                    ids = np.frombuffer(encoded, IDS)
+                    decimal, text = hashlib.sha256(), hashlib.sha256(known.decode(ids).encode())
+                    for i in range(0, len(ids), DIGESTED_TOGETHER):
+                        decimal.update(("," * (i > 0) + ",".join(map(str, ids[i : i + DIGESTED_TOGETHER].tolist()))).encode())
+                    found.append((len(ids), decimal.hexdigest(), text.hexdigest()))
+            columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    rows = in_small_batches(documents).select("doc_id", "text")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -25,7 +25,7 @@ def test_fragments_encode_as_whole_texts_do(reference):
     parts = ["a", "b", "Z", "q", "x", "'", "'s", "'re", "'ll", " ", "  ", "\n", "\t", " ", "　", " ", "é", "ß", "中", "😀"]
     parts += [".", "!", "%%", "1", "23", "<|endoftext|>", "<|", "|>", "\x1c", "\x85", "\r\n", "The", "​", "\x00"]
     texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 14))) for _ in range(20_000)]
-    codec = Codec(tokenizer_path(), most_fragments=1000)
+    codec = Codec(tokenizer_path(), most_bytes=1 << 18)
     for text, ids, expected in zip(texts, codec.encode([t.encode() for t in texts]), reference.encode_batch(texts, add_special_tokens=False)):
         ids = np.frombuffer(ids, IDS)
         assert ids.tolist() == expected.ids, repr(text)
