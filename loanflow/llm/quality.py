@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanflow.llm.text import WordHashes, chunks, mix, starts, utf8_values, window_hashes
+from loanflow.llm.text import WordHashes, chunks, in_small_batches, mix, starts, utf8_values, window_hashes
 from loanflow.session import scratch_path
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
@@ -55,13 +55,16 @@ BANDS = {
     "other": Band(0.20, 6.0, 0.95, 0.30),
 }
 LEAST_OF_MEDIAN = 0.8  # letters per token, as a share of the median of all texts in the same language and script
-LEAST_TOKENS = 150  # shorter texts say too little about fertility and pass
+# The fewer tokens a text has, the further its figures stray from those of its language by chance. Below
+# FIRM_TOKENS the bands widen with the standard error, by so many letters per token or so much fallback share.
+FIRM_TOKENS = 150
+LETTERS_ASTRAY, FALLBACK_ASTRAY = 6.0, 0.5
 
 
 class Vocabulary:
     """Tokens of single words, each word encoded once per worker."""
 
-    def __init__(self, path: str, most: int = 500_000):
+    def __init__(self, path: str, most: int = 100_000):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -156,7 +159,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 MEASURES = ["letters_per_token", "fallback_share", "entropy"]
 
 
-def _judged(documents: DataFrame, columns: list[str], path: str, bands: dict[str, Band], least_tokens: int) -> DataFrame:
+def _judged(documents: DataFrame, columns: list[str], path: str, bands: dict[str, Band]) -> DataFrame:
     """Each row's ``columns`` as ``document``, its measures as ``found``, and both verdicts."""
 
     def measured(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -169,13 +172,17 @@ def _judged(documents: DataFrame, columns: list[str], path: str, bands: dict[str
     # Marked so that Spark measures once, not again for every filter on a verdict.
     measures = F.pandas_udf(measured, T.StructType([*kinds, T.StructField("script", T.StringType())])).asNondeterministic()
     stored = scratch_path(documents.sparkSession, "text-measures")  # the medians need all measures before the first verdict
-    documents.select(F.struct(*columns).alias("document"), measures(F.col("text").cast("string")).alias("found")).write.parquet(stored)
+    in_small_batches(documents).select(F.struct(*columns).alias("document"), measures(F.col("text").cast("string")).alias("found")).write.parquet(stored)
     rows = documents.sparkSession.read.parquet(stored)
 
+    astray = F.greatest(F.lit(0.0), 1 / F.sqrt(F.greatest("found.n_tokens", F.lit(1))) - FIRM_TOKENS**-0.5)
+    letters = F.col("found.letters_per_token")
+
     def within(band: Band) -> Column:
         return (
-            F.col("found.letters_per_token").between(band.least_letters_per_token, band.most_letters_per_token)
-            & (F.col("found.fallback_share") <= band.most_fallback_share)
+            (letters + LETTERS_ASTRAY * astray >= band.least_letters_per_token)
+            & (letters - LETTERS_ASTRAY * astray <= band.most_letters_per_token)
+            & (F.col("found.fallback_share") - FALLBACK_ASTRAY * astray <= band.most_fallback_share)
             & (F.col("found.entropy") >= band.least_entropy)
         )
 
@@ -184,16 +191,15 @@ def _judged(documents: DataFrame, columns: list[str], path: str, bands: dict[str
     for name, band in bands.items():
         ordinary = F.when(known == name, within(band)).otherwise(ordinary)
     failed = (F.col("found.n_words") < 20) | (100 * F.col("found.n_repeat_words") > 30 * F.col("found.n_words"))
-    long = F.col("found.n_tokens") >= least_tokens
     median = F.percentile_approx("found.letters_per_token", 0.5).alias("median")
-    medians = rows.where(~failed & long).groupBy(F.col("document.lang").alias("lang"), F.col("found.script").alias("script")).agg(median)
+    medians = rows.where(~failed).groupBy(F.col("document.lang").alias("lang"), F.col("found.script").alias("script")).agg(median)
     same = (F.col("document.lang") == F.col("lang")) & (F.col("found.script") == F.col("script"))
     rows = rows.join(F.broadcast(medians), same, "left")  # one row for each language and script
-    near = F.coalesce(F.col("found.letters_per_token") >= LEAST_OF_MEDIAN * F.col("median"), F.lit(True))
-    return rows.select("document", "found", failed.alias("base_failed"), (~failed & (~long | (ordinary & near))).alias("kept"))
+    near = F.coalesce(letters + LETTERS_ASTRAY * astray >= LEAST_OF_MEDIAN * F.col("median"), F.lit(True))
+    return rows.select("document", "found", failed.alias("base_failed"), (~failed & ordinary & near).alias("kept"))
 
 
-def judge_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BANDS, least_tokens: int = LEAST_TOKENS) -> DataFrame:
+def judge_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BANDS) -> DataFrame:
     """doc_id, all measures, and two verdicts: ``base_failed`` by plain counts, ``kept`` if fertility agrees too.
 
     Texts of less than 20 words, or with more than 30 % of their words in
@@ -201,9 +207,9 @@ def judge_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BAND
     or unknown lang is judged by script; without a lang there is no median to
     come near, as a script's languages differ. ``path`` is the vocabulary's file.
     """
-    return _judged(documents, ["doc_id", "lang"], path, bands, least_tokens).select("document.doc_id", "found.*", "base_failed", "kept")
+    return _judged(documents, ["doc_id", "lang"], path, bands).select("document.doc_id", "found.*", "base_failed", "kept")
 
 
-def documents_of_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BANDS, least_tokens: int = LEAST_TOKENS) -> DataFrame:
+def documents_of_quality(documents: DataFrame, path: str, bands: dict[str, Band] = BANDS) -> DataFrame:
     """The rows of ``documents`` that are kept, with all their columns."""
-    return _judged(documents, documents.columns, path, bands, least_tokens).where("kept").select("document.*")
+    return _judged(documents, documents.columns, path, bands).where("kept").select("document.*")

@@ -59,3 +59,11 @@ def test_shouting_and_symbols_stand_out_from_their_language(spark):
     noise = [ordinary[0].upper(), " ".join(w + "#*$%" * (i % 2) for i, w in enumerate(ordinary[1].split()))]
     kept = documents_of_quality(documents(spark, [*ordinary, *noise]), tokenizer_path(name=VOCABULARY_FILE)).collect()
     assert sorted(r.doc_id for r in kept) == list(range(6))
+
+
+def test_short_texts_are_judged_too(spark):
+    ordinary = "The committee met on Tuesday to discuss the new library building and heard from several residents who live near the site."
+    # Noise that is made up for the test.
+    noise = "Q# Z% X| " * 2 + "Q% Z| X# W$ V& J* K< " * 2 + "X% Q| Z# V$ J& "
+    kept = documents_of_quality(documents(spark, [ordinary, noise]), tokenizer_path(name=VOCABULARY_FILE)).collect()
+    assert [r.text for r in kept] == [ordinary]
