@@ -24,16 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanflow.llm.text import chunks, starts, utf8, utf8_values
+from loanflow.llm.text import chunks, in_small_batches, starts, utf8, utf8_values
 from loanflow.session import checkpoint_root
 
 SAMPLE_ROWS = 10_000  # labelled documents of either class that markers are learnt from
 FIELD_ROWS = 200  # documents of either class that the field is fitted to
 ASIDE = 5  # one in so many clean documents shows how often clean text holds markers by chance
-MOST_MARKERS = 20_000
 LEAST_ODDS = 4.0  # log of how many times as often a marker stands in toxic documents
 LEAST_EVIDENCE = 20.0  # log-likelihood ratio (G) of a marker; chance reaches it once in 100,000
-CHAIN = 128  # words that are tagged together
+CHAIN, CONTEXT = 128, 32  # words that are tagged together, and further ones on either side that they are tagged in view of
 PREFIXES = (3, 4, 5, 6)
 EDGE = b".,;:!?\"'()[]{}*#$%&|<>-_"
 
@@ -51,7 +50,7 @@ def features(word: bytes) -> list[bytes]:
 class Emissions(dict):
     """Each word's evidence: the weight of its strongest marker, 0 without one."""
 
-    def __init__(self, markers: dict[bytes, float], most: int = 1_000_000):
+    def __init__(self, markers: dict[bytes, float], most: int = 200_000):
         self.markers, self.most = markers, most
 
     def __missing__(self, word: bytes) -> float:
@@ -112,14 +111,21 @@ class Field:
         return cls(float(values[0]), float(values[1]), tuple(map(tuple, values[2:].reshape(2, 2).tolist())))
 
 
-def chains(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts' words as rows of up to CHAIN words; also which cells hold words, and the place of every word in the grid."""
+def chains(values: np.ndarray, at: np.ndarray, context: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts' words as rows of CHAIN words and up to ``context`` more on either side.
+
+    Also which cells hold words, and each word's place in the grid (in the row where it is no context).
+    """
     count = np.diff(at)
-    first = starts(-(-count // CHAIN))
-    place = np.arange(at[-1]) + np.repeat(first[:-1] * CHAIN - at[:-1], count)
-    grid, real = np.zeros(first[-1] * CHAIN), np.zeros(first[-1] * CHAIN, bool)
-    grid[place], real[place] = values, True
-    return grid.reshape(-1, CHAIN), real.reshape(-1, CHAIN), place
+    rows = -(-count // CHAIN)
+    first, text = starts(rows), np.repeat(np.arange(len(count)), rows)
+    start = at[text] + CHAIN * (np.arange(len(text)) - first[text])
+    begin, end = np.maximum(at[text], start - context), np.minimum(at[text + 1], start + CHAIN + context)
+    width = CHAIN + 2 * context
+    words = begin[:, None] + np.arange(width)
+    real = words < end[:, None]
+    row = np.repeat(first[:-1], count) + (np.arange(at[-1]) - np.repeat(at[:-1], count)) // CHAIN
+    return np.where(real, values[np.minimum(words, len(values) - 1)], 0), real, row * width + np.arange(at[-1]) - begin[row]
 
 
 @dataclass
@@ -134,7 +140,7 @@ class ToxicityModel:
         evidence, at = emissions.of(texts)
         if not len(evidence):
             return evidence, at
-        grid, real, place = chains(evidence, at)
+        grid, real, place = chains(evidence, at, CONTEXT)
         out = np.empty(grid.shape)
         marked = grid.any(axis=1)
         for rows in (np.flatnonzero(marked), np.flatnonzero(~marked)):
@@ -186,7 +192,7 @@ def find_markers(labelled: DataFrame) -> dict[bytes, float]:
     odds = F.log((F.col("toxic") + 0.5) / (totals[0] + 1)) - F.log((F.col("clean") + 0.5) / (totals[1] + 1))
     summed = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     strong = summed.select("feature", evidence.alias("evidence"), odds.alias("odds")).where((F.col("evidence") >= LEAST_EVIDENCE) & (F.col("odds") >= LEAST_ODDS))
-    return {bytes(r.feature): r.odds for r in strong.orderBy(F.desc("evidence"), "feature").limit(MOST_MARKERS).collect()}
+    return {bytes(r.feature): r.odds for r in strong.collect()}  # from 2 * SAMPLE_ROWS texts at most
 
 
 def train(documents: DataFrame, labels: DataFrame, seed: int = 1) -> ToxicityModel:
@@ -265,7 +271,7 @@ def fitted_logit(x: np.ndarray, y: np.ndarray, share: float, cost: float = 0.01)
 
 def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row as ``document`` with its score and offending spans as ``found``."""
-    held = documents.sparkSession.sparkContext.broadcast(model)  # bounded by MOST_MARKERS
+    held = documents.sparkSession.sparkContext.broadcast(model)  # learnt from a bounded sample
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         emissions = Emissions(held.value.markers)
@@ -280,7 +286,7 @@ def _scored(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
     kind = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("spans", T.ArrayType(span))])
     scored = F.pandas_udf(score, kind).asNondeterministic()  # so that Spark scores once, not again for a filter
-    return documents.select(F.struct(*documents.columns).alias("document"), scored(F.col("text").cast("string")).alias("found"))
+    return in_small_batches(documents).select(F.struct(*documents.columns).alias("document"), scored(F.col("text").cast("string")).alias("found"))
 
 
 def offending(text: bytes, marginals: np.ndarray) -> list[dict[str, int]]:

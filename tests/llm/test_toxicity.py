@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from loanflow.llm.toxicity import Field, score_toxicity, train, without_toxic
+from loanflow.llm.toxicity import Field, ToxicityModel, score_toxicity, train, without_toxic
 from tests.llm.conftest import documents
 
 
@@ -77,3 +77,12 @@ def test_one_class_alone_teaches_nothing(spark):
     frame = documents(spark, ["a b", None])
     model = train(frame, spark.createDataFrame([(0, 0)], "doc_id long, toxic int"))
     assert [r.score for r in score_toxicity(frame, model).collect()] == [0.5, 0.5]
+
+
+def test_long_texts_are_tagged_as_if_uncut():
+    r = np.random.default_rng(2)
+    evidence = np.where(r.random(1000) < 0.1, 5.0, 0.0)
+    field = Field(-2.0, 1.0, ((0.5, -0.5), (-0.5, 1.0)))
+    whole = field.marginals(evidence[None, :], np.ones((1, 1000), bool))[0][0]
+    found, at = ToxicityModel({}, field, 0.0, 0.0, 0.0).word_marginals([b"x"], type("Known", (), {"of": lambda self, texts: (evidence, np.array([0, 1000]))})())
+    assert np.abs(found - whole).max() < 1e-6
