@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanflow.llm.text import WORD, mix
+from loanflow.llm.text import WORD, in_small_batches, mix
 from loanflow.session import checkpoint_root
 
 WEIGHTS = (5, 2, 1)
@@ -165,7 +165,8 @@ def mix_sources(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
         "*",
         F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.floor(F.col("first") / block_words), F.floor((end - 1) / block_words)))).alias("block"),
     )
-    joined = pieces.join(slots, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")), "left")
+    # The slots grow with the mix, but Spark can't see by how much the sequences above multiply them.
+    joined = pieces.join(slots.hint("merge"), F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")), "left")
     begin = F.col("block") * block_words
     return joined.select(
         *packed.columns,
@@ -195,7 +196,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("from_word", "to_word"))).alias("runs")  # one entry for each block of the document
     )
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
-    texts = documents.select(*columns, F.xxhash64("doc_id", "text", "source").alias("row_hash")).dropDuplicates(["doc_id", "row_hash"])
+    texts = in_small_batches(documents).select(*columns, F.xxhash64("doc_id", "text", "source").alias("row_hash")).dropDuplicates(["doc_id", "row_hash"])
     joined = texts.withColumnRenamed("doc_id", "id").join(
         runs.withColumnRenamed("row_hash", "hash"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("hash"))
     )

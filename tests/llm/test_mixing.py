@@ -9,7 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from loanflow.llm.mixing import mixed_documents, permuted, words_taken
+from loanflow.llm.mixing import mix_sources, mixed_documents, permuted, words_taken
 from loanflow.llm.text import WORD
 from tests.llm.conftest import documents
 
@@ -75,3 +75,8 @@ def test_permutations_reach_every_block_once():
 def test_no_rows(spark):
     assert words_taken(documents(spark, [])).count() == 0
     assert mixed_documents(documents(spark, [None, ""])).count() == 0
+
+
+def test_slots_are_never_broadcast(spark):
+    plan = mix_sources(documents(spark, ["a b c"] * 50))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[.*block", plan) and "BroadcastHashJoin [source" not in plan.split("SortMergeJoin")[0]
