@@ -64,10 +64,11 @@ def risk_partials(enriched: DataFrame, extra_keys: list[str] | None = None) -> D
     return inputs.groupBy(*(extra_keys or []), *RISK_KEYS).agg(*aggs)
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
+def merge_partials(partials: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
     """Add up partial figures that share a key (null is a key value)."""
-    measure_cols = [c for c in partials.columns if c not in RISK_KEYS]
-    return partials.groupBy(*RISK_KEYS).agg(*[F.sum(c).alias(c) for c in measure_cols])
+    keys = [*(extra_keys or []), *RISK_KEYS]
+    measure_cols = [c for c in partials.columns if c not in keys]
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measure_cols])
 
 
 def finish_risk(partials: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -95,8 +96,8 @@ def customer_risk(enriched: DataFrame, extra_keys: list[str] | None = None) -> D
     return finish_risk(risk_partials(enriched, keys), keys).select(*CUSTOMER_RISK_COLUMNS)
 
 
-def customer_risk_by_join(applications: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``customer_risk`` of applications and profiles that are not joined yet.
+def risk_partials_by_join(applications: DataFrame, profiles: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
+    """``risk_partials`` of applications and profiles that are not joined yet.
 
     Applications are added up per customer and purpose first. However many of
     them one customer owns, only a few rows per customer reach the join.
@@ -105,7 +106,7 @@ def customer_risk_by_join(applications: DataFrame, profiles: DataFrame) -> DataF
     aggs = [F.count(F.lit(1)).alias("applications_count"), F.count_if(is_approved()).alias("approved")]
     for name in measured:
         aggs += [F.sum(F.col(name).cast("double")).alias(f"sum_{name}"), F.count(name).alias(f"n_{name}")]
-    joined = enrich_applications(applications.groupBy("customer_id", "loan_purpose").agg(*aggs), profiles)
+    joined = enrich_applications(applications.groupBy(*(extra_keys or []), "customer_id", "loan_purpose").agg(*aggs), profiles)
 
     figures = ["applications_count", "approved", *(f"{part}_{name}" for name in measured for part in ("sum", "n"))]
     of_profile = {
@@ -118,6 +119,7 @@ def customer_risk_by_join(applications: DataFrame, profiles: DataFrame) -> DataF
         value, times = profile_field(path).cast("double"), F.col("applications_count")
         repeated += [(value * times).alias(f"sum_{name}"), F.when(value.isNotNull(), times).otherwise(0).alias(f"n_{name}")]
     partials = joined.select(
+        *(extra_keys or []),
         "customer_id",
         profile_field("customer_segment").alias("customer_segment"),
         profile_field("financial_profile.employment_type").alias("employment_type"),
@@ -125,7 +127,12 @@ def customer_risk_by_join(applications: DataFrame, profiles: DataFrame) -> DataF
         *figures,
         *repeated,
     )
-    return finish_risk(merge_partials(partials)).select(*CUSTOMER_RISK_COLUMNS)
+    return merge_partials(partials, extra_keys)
+
+
+def customer_risk_by_join(applications: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``customer_risk`` of applications and profiles that are not joined yet."""
+    return finish_risk(risk_partials_by_join(applications, profiles)).select(*CUSTOMER_RISK_COLUMNS)
 
 
 def risk_segment(applications: DataFrame) -> DataFrame:

@@ -8,10 +8,6 @@ checkpoint folder.
 
 from __future__ import annotations
 
-import uuid
-from datetime import date, datetime, timedelta, timezone
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,10 +15,10 @@ from pyspark.sql import types as T
 from loanflow.functions.scoring import utc_date
 from loanflow.model import ENRICHED_EVENT
 from loanflow.operators import history, quality, risk
-from loanflow.operators.enrich import enrich_applications
 from loanflow.operators.fraud import one_row_per_event
 from loanflow.session import scratch_path
 from loanflow.sources import messages, profile_store, tables
+from loanflow.sources.bucketed_table import BUCKETS, BucketedTable
 
 
 def _write(df: DataFrame, target: str) -> DataFrame:
@@ -54,14 +50,14 @@ def application_quality_report(spark: SparkSession, folder: str, target: str | N
     return _write(v, target or scratch_path(spark, "application_quality_report"))
 
 
-def load_profiles(
-    spark: SparkSession, folder: str, target: str | None = None, previous: str | None = None
-) -> DataFrame:
-    """Fold the profile write log into a new store snapshot (last write wins, nothing deleted)."""
-    writes = tables.profile_writes(spark, folder)
-    return profile_store.load_profiles(
-        spark, writes, target or scratch_path(spark, "profile_store"), previous
-    )
+def load_profiles(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Fold the profile write log into the store (last write wins, nothing deleted) and return all its entries.
+
+    ``store`` is the store's folder; without one, a new store is made.
+    """
+    target = profile_store.ProfileStore(spark, store or scratch_path(spark, "profile_store"))
+    target.load(tables.profile_writes(spark, folder))
+    return target.entries()
 
 
 def quarantine_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -70,97 +66,45 @@ def quarantine_messages(spark: SparkSession, folder: str, target: str | None = N
     return _write(bad, target or scratch_path(spark, "quarantine_messages"))
 
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.IntegerType(), False),
-        T.StructField("increment", T.StringType(), False),
-        T.StructField("snapshot", T.StringType(), False),
-    ]
-)
-
-
 class CustomerRiskStore:
     """A stored per-customer risk table, merged one increment at a time.
 
     The table holds mergeable partial figures (counts and sums) keyed by
-    customer, segment, employment type and purpose; each merge writes a new
-    snapshot and appends (version, increment, snapshot) to a log, so an
-    increment (a UTC date, a micro-batch) merged before is skipped and a
-    reader always finds the latest snapshot. Means, rates and bands are
-    derived when the table is read.
+    customer, segment, employment type and purpose. A merge rewrites only the
+    buckets of the customers it holds, and an increment (a UTC date, a
+    micro-batch) merged before is skipped. Means, rates and bands are derived
+    when the table is read.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/merge_log"
-
-    def _log(self) -> list:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).collect()
-        except AnalysisException as exc:
-            if exc.getCondition() == "PATH_NOT_FOUND":  # nothing merged yet
-                return []
-            raise
-
-    def merged(self) -> set[str]:
-        return {r.increment for r in self._log()}
-
-    def latest_partials(self) -> DataFrame | None:
-        log = self._log()
-        if not log:
-            return None
-        latest = max(log, key=lambda r: r.version)
-        return self.spark.read.parquet(latest.snapshot)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        schema = risk.risk_partials(spark.createDataFrame([], ENRICHED_EVENT)).schema
+        self.partials = BucketedTable(spark, root, "customer_id", T.StructType([T.StructField(f.name, f.dataType) for f in schema]), buckets)
 
     def merge_increment(self, increment: DataFrame, label: str) -> bool:
         """Merge partial figures labelled ``label``; False if that label was merged already."""
-        log = self._log()
-        if label in {r.increment for r in log}:
-            return False
-        previous = self.latest_partials()
-        merged = increment if previous is None else risk.merge_partials(previous.unionByName(increment))
-        version = 1 + max((r.version for r in log), default=0)
-        # A name of its own: what a failed merge left is never in the way, as only the log makes a snapshot count.
-        snapshot = f"{self.root}/snapshots/v{version:06d}-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("errorifexists").parquet(snapshot)
-        entry = self.spark.createDataFrame([(version, label, snapshot)], _LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        return True
-
-    def merge_day(self, enriched: DataFrame, day: date) -> bool:
-        """Merge the enriched rows of one UTC date; False if the date was merged already."""
-        if day.isoformat() in self.merged():
-            return False
-        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-        rows = enriched.where(
-            (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + timedelta(days=1)))
-        )
-        return self.merge_increment(risk.risk_partials(rows), day.isoformat())
-
-    def table(self) -> DataFrame:
-        partials = self.latest_partials()
-        if partials is None:
-            empty = risk.risk_partials(self.spark.createDataFrame([], ENRICHED_EVENT))
-            return risk.finish_risk(empty).select(*risk.CUSTOMER_RISK_COLUMNS)
-        return risk.finish_risk(partials).select(*risk.CUSTOMER_RISK_COLUMNS)
+        return self.partials.merge(increment, lambda stored, new: risk.merge_partials(stored.unionByName(new)), label)
+
+    def figures(self, customers: DataFrame | None = None) -> DataFrame:
+        """The risk figures of all groups, or of those that ``customers`` (customer_id) names."""
+        if customers is None:
+            return risk.finish_risk(self.partials.read()).select(*risk.CUSTOMER_RISK_COLUMNS)
+        stored = self.partials.read(self.partials.buckets_of(customers))
+        return risk.finish_risk(stored.join(customers.select("customer_id").distinct(), "customer_id", "left_semi")).select(*risk.CUSTOMER_RISK_COLUMNS)
 
 
 def customer_risk_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge each UTC event date of enriched applications, oldest first, into the stored table."""
+    """Merge each UTC event date of enriched applications, oldest first, into the stored table.
+
+    All dates are added up in one pass over the applications; each merge then reads only its date's figures.
+    """
     store = CustomerRiskStore(spark, target or scratch_path(spark, "customer_risk_store"))
-    enriched = enrich_applications(tables.applications(spark, folder), tables.profiles(spark, folder))
-    # One row per distinct event date: a short list bounded by the time span.
-    days = sorted(
-        r.d
-        for r in enriched.where(F.col("timestamp").isNotNull())
-        .select(utc_date("timestamp").alias("d"))
-        .distinct()
-        .collect()
-    )
-    for day in days:
-        store.merge_day(enriched, day)
-    return store.table()
+    dated = tables.applications(spark, folder).where("timestamp is not null").withColumn("day", utc_date("timestamp"))
+    daily = scratch_path(spark, "daily-risk")
+    risk.risk_partials_by_join(dated, tables.profiles(spark, folder), ["day"]).write.partitionBy("day").parquet(daily)
+    increments = spark.read.parquet(daily)
+    for row in increments.select("day").distinct().orderBy("day").collect():  # one row for each date
+        store.merge_increment(increments.where(F.col("day") == row.day), row.day.isoformat())
+    return store.figures()
 
 
 def fraud_classifier(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:

@@ -138,7 +138,7 @@ def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store(spark: SparkSession, folder: str) -> str:
     target = scratch_path(spark, "profile-store")
-    profile_store.load_profiles(spark, tables.profile_writes(spark, folder), target)
+    profile_store.ProfileStore(spark, target).load(tables.profile_writes(spark, folder))
     return target
 
 
@@ -150,7 +150,7 @@ def stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Risk figures of each streamed application on its own, keyed by customer."""
     out = scratch_path(spark, "record-risk")
     records = _lookup_records(tables.table_stream(spark, folder, tables.MESSAGES))
-    jobs.stream_customer_risk(records, _store(spark, folder), out, f"{out}-checkpoint", AVAILABLE_NOW).awaitTermination()
+    jobs.stream_customer_risk(records, _store(spark, folder), FolderSink(out), f"{out}-checkpoint", AVAILABLE_NOW).awaitTermination()
     return spark.read.parquet(out).select("key", "value")
 
 
@@ -160,7 +160,7 @@ def lookup_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
 
     def run(stream: DataFrame) -> None:
         jobs.lookup_customer_risk(
-            _lookup_records(stream), store, f"{out}/state", f"{out}/messages", f"{out}/checkpoint", AVAILABLE_NOW
+            _lookup_records(stream), store, f"{out}/figures", FolderSink(f"{out}/messages"), f"{out}/checkpoint", AVAILABLE_NOW
         ).awaitTermination()
 
     in_slices(tables.messages(spark, folder), "timestamp", run)

@@ -36,9 +36,9 @@ def enrich_applications(spark: SparkSession, folder: str, target: str | None = N
 
 def profile_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The stored profiles of the customers that appear among applications."""
-    store = profile_store.latest_writes(tables.profile_writes(spark, folder))
-    wanted = tables.applications(spark, folder).select("customer_id").distinct()
-    return profile_as_json(profile_store.lookup_profiles(store, wanted))
+    store = profile_store.ProfileStore(spark, scratch_path(spark, "profile-store"))
+    store.load(tables.profile_writes(spark, folder))
+    return profile_as_json(store.lookup(tables.applications(spark, folder).select("customer_id").distinct()))
 
 
 def generate_enriched(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

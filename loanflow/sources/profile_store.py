@@ -1,20 +1,22 @@
-"""The key-value profile store, kept as table snapshots.
+"""The key-value profile store, kept as a table in buckets.
 
 An entry is ``(key, customer_id, data)``: key ``customer:<id>``, the customer
-id as text and the profile as one JSON object. The store's write log is folded
-into snapshots with last-write-wins per key; nothing is ever deleted. Reads
-decode ``data`` with the profile layout.
+id as text and the profile as one JSON object. Writes are folded in with
+last-write-wins per key; nothing is ever deleted. A lookup opens only the
+buckets its keys lie in and decodes only the entries it finds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanflow.functions.codec import decode_json, is_json_object
 from loanflow.model import CUSTOMER_PROFILE, PROFILE_KEY_PREFIX
+from loanflow.sources.bucketed_table import BUCKETS, BucketedTable
 
-STORE_COLUMNS = ["key", "customer_id", "data"]
+STORE_ENTRY = T.StructType([T.StructField(name, T.StringType()) for name in ("key", "customer_id", "data")])
 
 
 def profile_key(customer_id: str | F.Column) -> F.Column:
@@ -36,25 +38,29 @@ def latest_writes(writes: DataFrame) -> DataFrame:
     return latest.select("key", "entry.customer_id", "entry.data")
 
 
-def upsert(previous: DataFrame | None, writes: DataFrame) -> DataFrame:
-    """The store after applying ``writes`` to ``previous``: written keys replaced, others kept."""
-    fresh = latest_writes(writes)
-    if previous is None:
-        return fresh
-    kept = previous.select(*STORE_COLUMNS).join(fresh.select("key"), "key", "left_anti")
-    return kept.unionByName(fresh)
+def upsert(previous: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The entries after ``fresh`` ones (one for each key) replaced those of the same key."""
+    return previous.join(fresh.select("key"), "key", "left_anti").unionByName(fresh)
 
 
-def load_profiles(
-    spark: SparkSession, writes: DataFrame, target: str, previous: str | None = None
-) -> DataFrame:
-    """Write a new store snapshot to ``target`` and return it read back.
+class ProfileStore:
+    """The profile store under the folder ``root``; every call sees the latest load."""
 
-    ``previous`` is the path of the snapshot to build on, if any.
-    """
-    prev = spark.read.parquet(previous) if previous else None
-    upsert(prev, writes).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    def __init__(self, spark: SparkSession, root: str, buckets: int = BUCKETS):
+        self.table = BucketedTable(spark, root, "key", STORE_ENTRY, buckets)
+
+    def load(self, writes: DataFrame) -> None:
+        """Apply a log of writes: the last one of each key replaces what is stored, all other keys stay."""
+        self.table.merge(latest_writes(writes), upsert)
+
+    def entries(self) -> DataFrame:
+        """All stored entries, undecoded."""
+        return self.table.read()
+
+    def lookup(self, customer_ids: DataFrame) -> DataFrame:
+        """``lookup_profiles`` in the buckets that may hold the given ids."""
+        keys = customer_ids.where("customer_id is not null").select(profile_key("customer_id").alias("key"))
+        return lookup_profiles(self.table.read(self.table.buckets_of(keys)), customer_ids)
 
 
 def decode_entries(store: DataFrame) -> DataFrame:
@@ -71,15 +77,13 @@ def profile_scan(store: DataFrame) -> DataFrame:
 
 
 def lookup_profiles(store: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """Decoded profiles of the given customer ids, keyed by ``customer_id`` (BIGINT).
+    """Decoded profiles of the given customer ids (each given once), keyed by ``customer_id`` (BIGINT).
 
-    A distributed semi-join of the store against the wanted keys: every id is
-    looked up, not only the first, and an empty id set is fine.
+    Every id is looked up, and an empty id set is fine. Ids without an entry, or
+    with one that is no JSON object, have no row.
     """
-    wanted = customer_ids.where(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias("lookup_id"), profile_key("customer_id").alias("key")
-    )
-    hits = decode_entries(store).join(wanted, "key", "inner")
-    return hits.where(F.col("customer_profile").isNotNull()).select(
-        F.col("lookup_id").alias("customer_id"), "customer_profile"
-    )
+    wanted = customer_ids.where(F.col("customer_id").isNotNull()).select("customer_id", profile_key("customer_id").alias("wanted"))
+    hits = store.select("key", "data").join(wanted, F.col("key") == F.col("wanted"))
+    # Comparing both sides again keeps Spark from parsing the whole store ahead of the join.
+    profile = F.when((F.col("key") == F.col("wanted")) & is_json_object(F.col("data")), decode_json(F.col("data"), CUSTOMER_PROFILE))
+    return hits.select("customer_id", profile.alias("customer_profile")).where("customer_profile is not null")

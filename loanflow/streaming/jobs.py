@@ -27,33 +27,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanflow.functions.codec import decode_json, encode_result, payload_text
 from loanflow.model import APPLICATION_EVENT, TOPIC_RECORD
-from loanflow.operators import alerts, risk, windows
+from loanflow.operators import alerts, risk
 from loanflow.operators.enrich import enrich_applications
 from loanflow.sinks.messages import FolderSink, MessageSink, stream_messages, write_batch
 from loanflow.sources.messages import decode_applications
-from loanflow.sources.profile_store import lookup_profiles
+from loanflow.sources.profile_store import ProfileStore
 from loanflow.streaming.closed_windows import closed_windows
 
 log = logging.getLogger(__name__)
 
-WINDOW_WATERMARK = "1 minute"
 ALERT_WATERMARK = "30 seconds"
 
 
-def windowed_result(events: DataFrame, name: str) -> DataFrame:
-    """One of the three windowed results over a stream, with a one-minute watermark."""
-    marked = events.withWatermark("timestamp", WINDOW_WATERMARK)
-    if name == "stats":
-        agg = windows.application_stats(marked)
-    elif name == "segment":
-        agg = windows.segment_analysis(marked)
-    elif name == "channel":
-        agg = windows.channel_metrics(marked)
-    else:
-        raise ValueError(f"unknown windowed result {name!r}")
-    return windows.flatten_window(agg)
-
-
 def alert_result(enriched: DataFrame, name: str) -> DataFrame:
     """Risk or fraud alerts over a stream; the 30 s watermark drops nothing (no state follows)."""
     marked = enriched.withWatermark("timestamp", ALERT_WATERMARK)
@@ -222,126 +207,74 @@ def fraud_message_stream(
     return stream_messages(json_values(rows), sink, query_name, checkpoint, output_mode, trigger)
 
 
-def windowed_stream(
-    applications: DataFrame,
-    name: str,
-    sink_path: str,
-    checkpoint: str,
-    profiles: DataFrame | None = None,
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """A windowed result as a stateful stream in append mode: each window emitted once.
-
-    ``segment`` needs ``profiles`` (a stream-static inner join).
-    """
-    events = applications if profiles is None else enrich_applications(applications, profiles)
-    rows = windowed_result(events, name)
-    writer = (
-        rows.writeStream.queryName(f"windowed_{name}")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .format("parquet")
-        .option("path", sink_path)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def _enrich_from_store(
-    spark: SparkSession, batch: DataFrame, store_path: str, keep: list[str] | None = None
-) -> DataFrame:
-    """Decode a batch of lookup-topic records and join each to its stored profile."""
+def _enrich_from_store(batch: DataFrame, store: str, keep: list[str] | None = None) -> DataFrame:
+    """Decode a batch of lookup-topic records and join each to its profile as the store holds it now."""
     payload = decode_json(payload_text("value"), APPLICATION_EVENT).alias("__e")
     apps = batch.select(payload, *(keep or [])).select("__e.*", *(keep or []))
     apps = apps.where(F.col("customer_id").isNotNull())
-    # Re-open the store for every batch so new snapshots are seen.
-    store = spark.read.parquet(store_path)
-    profiles = lookup_profiles(store, apps.select("customer_id").distinct())
+    profiles = ProfileStore(batch.sparkSession, store).lookup(apps.select("customer_id").distinct())
     return apps.join(profiles, "customer_id", "inner")
 
 
+def _per_batch(records: DataFrame, process: Callable[[DataFrame, int], None], query_name: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = records.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(process)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
 def stream_customer_risk(
     records: DataFrame,
-    store_path: str,
-    out_path: str,
+    store: str,
+    sink: MessageSink,
     checkpoint: str,
     trigger: dict | None = None,
     per_record: bool = True,
 ) -> StreamingQuery:
-    """Per-batch customer risk from the lookup topic, keyed by customer.
-
-    Each batch on its own: decode, look up every customer in the store, join,
-    score, and publish keyed messages. With ``per_record`` every record is
-    scored as its own batch (the one-record batches of the original job)
-    while a micro-batch may carry many records. A replayed micro-batch
-    rewrites its own output folder, so restarts neither lose nor double
-    messages.
+    """Per-batch customer risk from the lookup topic, published keyed by customer.
+
+    Each batch on its own: decode, look up every customer in the profile store
+    (the folder ``store``), join, score, and publish. Profiles loaded while the
+    stream runs count from the next batch on. With ``per_record`` every record is
+    scored as its own batch (the one-record batches of the original job) while a
+    micro-batch may carry many records. A repeated micro-batch replaces its
+    messages in a folder; a topic gets them again.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         if per_record:
             batch = batch.withColumn("__record", F.struct("topic", "partition", "offset"))
-        enriched = _enrich_from_store(spark, batch, store_path, keep=["__record"] if per_record else [])
-        scored = risk.customer_risk(enriched, extra_keys=["__record"] if per_record else [])
-        encode_result(scored, key_column="customer_id").write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}"
-        )
+        keys = ["__record"] if per_record else []
+        scored = risk.customer_risk(_enrich_from_store(batch, store, keep=keys), extra_keys=keys)
+        write_batch(encode_result(scored, key_column="customer_id"), sink, batch_id)
 
-    writer = (
-        records.writeStream.queryName("stream_customer_risk")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _per_batch(records, process, "stream_customer_risk", checkpoint, trigger)
 
 
 def lookup_customer_risk(
     records: DataFrame,
-    store_path: str,
-    state_root: str,
-    out_path: str,
+    store: str,
+    figures: str,
+    sink: MessageSink,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Cumulative per-customer risk from the lookup topic, published keyed by customer.
 
-    Each batch's partial figures are merged into a stored table labelled by
-    batch id, so a replayed batch is merged once; the updated rows of the
-    touched groups are published as keyed JSON messages.
+    Each batch's partial figures are merged into the stored table under the folder
+    ``figures``, labelled by batch id, so a repeated batch is merged once. The
+    figures of all customers in the batch are published.
     """
     from loanflow.plans.stored import CustomerRiskStore
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = CustomerRiskStore(spark, state_root)
-        partials = risk.risk_partials(_enrich_from_store(spark, batch, store_path)).persist()
+        table = CustomerRiskStore(batch.sparkSession, figures)
+        partials = risk.risk_partials(_enrich_from_store(batch, store)).persist()
         try:
-            store.merge_increment(partials, f"batch-{batch_id}")
-            touched = partials.select(*risk.RISK_KEYS)
-            current = store.latest_partials()
-            if current is None:
-                return
-            updated = risk.finish_risk(
-                current.join(touched, [current[k].eqNullSafe(touched[k]) for k in risk.RISK_KEYS], "left_semi")
-            ).select(*risk.CUSTOMER_RISK_COLUMNS)
-            encode_result(updated, key_column="customer_id").write.mode("overwrite").parquet(
-                f"{out_path}/batch={batch_id}"
-            )
+            table.merge_increment(partials, f"batch-{batch_id}")
+            write_batch(encode_result(table.figures(partials), key_column="customer_id"), sink, batch_id)
         finally:
             partials.unpersist()
 
-    writer = (
-        records.writeStream.queryName("lookup_customer_risk")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(process)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+    return _per_batch(records, process, "lookup_customer_risk", checkpoint, trigger)
 
 
 _SEEN = T.StructType([T.StructField("seen", T.BooleanType(), False)])
