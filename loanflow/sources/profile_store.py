@@ -77,13 +77,13 @@ def profile_scan(store: DataFrame) -> DataFrame:
 
 
 def lookup_profiles(store: DataFrame, customer_ids: DataFrame) -> DataFrame:
-    """Decoded profiles of the given customer ids (each given once), keyed by ``customer_id`` (BIGINT).
+    """Decoded profiles of the given customer ids, keyed by ``customer_id`` (BIGINT).
 
     Every id is looked up, and an empty id set is fine. Ids without an entry, or
     with one that is no JSON object, have no row.
     """
-    wanted = customer_ids.where(F.col("customer_id").isNotNull()).select("customer_id", profile_key("customer_id").alias("wanted"))
-    hits = store.select("key", "data").join(wanted, F.col("key") == F.col("wanted"))
-    # Comparing both sides again keeps Spark from parsing the whole store ahead of the join.
-    profile = F.when((F.col("key") == F.col("wanted")) & is_json_object(F.col("data")), decode_json(F.col("data"), CUSTOMER_PROFILE))
-    return hits.select("customer_id", profile.alias("customer_profile")).where("customer_profile is not null")
+    wanted = customer_ids.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("id"), profile_key("customer_id").alias("key"))
+    # Grouping makes repeated ids count once, and keeps Spark from parsing the whole store ahead of the join.
+    hits = store.join(wanted, "key").groupBy("key", "id").agg(F.any_value("data").alias("data"))
+    profile = decode_json(F.col("data"), CUSTOMER_PROFILE).alias("customer_profile")
+    return hits.where(is_json_object(F.col("data"))).select(F.col("id").alias("customer_id"), profile)
