@@ -3,8 +3,8 @@
 A row arriving at time A is judged against W = (latest event time among rows
 that arrived strictly before A) - delay, and is left out of each of its
 windows whose end <= W. This computes that per row without ordering all rows
-in one task: arrivals are cut into buckets; a running maximum runs inside
-each bucket and across the small per-bucket summary, and the two are joined.
+in one task: arrivals are cut into ranges of about equally many; a running
+maximum runs inside each range and across the ranges' own maxima.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MINUTE_MICROS = 60_000_000
+RANGES = 64
 
 
 def _seconds(duration: str) -> int:
@@ -26,31 +26,30 @@ def watermark_at_arrival(
     arrival: list[str],
     event_time: str = "timestamp",
     delay: str = "60 seconds",
-    bucket_micros: int = MINUTE_MICROS,
+    ranges: int = RANGES,
 ) -> DataFrame:
     """``rows`` with ``watermark``: the event-time watermark each row is judged against.
 
     ``arrival`` lists the columns ordering arrivals; its first column is a
-    timestamp used to bucket them. Rows equal in all ``arrival`` columns arrive
-    together. The first arrival has a null watermark.
+    timestamp that cuts them into ``ranges``, at quantiles that a first pass over
+    that column finds. Rows equal in all ``arrival`` columns arrive together. The
+    first arrival has a null watermark.
     """
     delay_us = _seconds(delay) * 1_000_000
     first = arrival[0]
-    groups = (
-        rows.where(F.col(event_time).isNotNull())
-        .groupBy(*arrival)
-        .agg(F.max(event_time).alias("__gmax"))
-        .withColumn(
-            "__bucket", F.unix_micros(first) - F.pmod(F.unix_micros(first), F.lit(bucket_micros))
-        )
-    )
+    timed = rows.where(F.col(event_time).isNotNull())
+    # Exact quantiles aren't needed: any cuts give the same watermarks.
+    shares = [k / ranges for k in range(1, ranges)]
+    cuts = timed.select(F.unix_micros(first).alias("at")).distinct().agg(F.percentile_approx("at", shares, 10 * ranges)).first()[0]
+    earlier_cuts = F.filter(F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<long>"), lambda cut: cut < F.unix_micros(first))
+    groups = timed.groupBy(*arrival).agg(F.max(event_time).alias("__gmax")).withColumn("__bucket", F.size(earlier_cuts))
     before_in_bucket = (
         Window.partitionBy("__bucket")
         .orderBy(*[F.col(c).asc_nulls_first() for c in arrival])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     groups = groups.withColumn("__inb", F.max("__gmax").over(before_in_bucket))
-    # One row per bucket: a summary bounded by the time span, not by the row count.
+    # One row per range.
     buckets = groups.groupBy("__bucket").agg(F.max("__gmax").alias("__bmax"))
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("__bucket", F.max("__bmax").over(earlier).alias("__prior"))

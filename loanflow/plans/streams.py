@@ -50,7 +50,7 @@ def _windows(spark: SparkSession, folder: str, name: str, slices: int, with_prof
     def run(stream: DataFrame) -> None:
         events = enrich_applications(stream, tables.profiles(spark, folder)) if with_profiles else stream
         closed_windows(
-            events, name, publish, f"{out}/state", f"{out}/checkpoint", ["ingested_at"], f"windows_{name}", AVAILABLE_NOW
+            events, name, publish, f"{out}/checkpoint", ["ingested_at"], f"windows_{name}", AVAILABLE_NOW
         ).awaitTermination()
 
     in_slices(tables.applications(spark, folder), "ingested_at", run, slices)

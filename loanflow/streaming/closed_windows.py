@@ -3,8 +3,9 @@
 Spark's own watermark moves once per micro-batch, so what it cuts depends on
 how arrivals happen to be batched. Here every row is judged against the event
 times that arrived before it, whatever batch it came in. Each micro-batch adds
-its rows to those of windows still open, publishes the windows that have
-closed, and leaves the rest under the state folder for the next one.
+its sums to those of windows still open, publishes the windows that have
+closed, and leaves the rest in the checkpoint for the next one: one row for each
+open window and group, however many events there were.
 """
 
 from __future__ import annotations
@@ -16,35 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanflow.operators import windows
-from loanflow.operators.enrich import PROFILE_COLUMN, profile_field
 from loanflow.operators.late_data import watermark_at_arrival
 
 DELAY_SECONDS = 60
 
 
-def _results() -> dict[str, tuple]:
-    """Per result: its aggregate, window size, slide, and the columns it reads."""
-    profile = F.struct(
-        profile_field("customer_segment").alias("customer_segment"),
-        F.struct(profile_field("financial_profile.credit_score").alias("credit_score")).alias("financial_profile"),
-    ).alias(PROFILE_COLUMN)
-    return {
-        "stats": (windows.application_stats, "60 seconds", "30 seconds", ["application_channel", "requested_amount", "automated_decision"]),
-        "segment": (windows.segment_analysis, "60 seconds", "30 seconds", ["loan_purpose", "requested_amount", profile]),
-        "channel": (
-            windows.channel_metrics,
-            "30 seconds",
-            "30 seconds",
-            ["application_channel", "application_completion_time", "number_of_attempts", "automated_decision"],
-        ),
-    }
+RESULTS = {"stats": windows.stats_result, "segment": windows.segment_result, "channel": windows.channel_result}
 
 
 def closed_windows(
     events: DataFrame,
     name: str,
     publish: Callable[[DataFrame, int], None],
-    state: str,
     checkpoint: str,
     arrival: list[str],
     query_name: str,
@@ -57,11 +41,11 @@ def closed_windows(
     arrived. ``publish`` gets the closed windows and the batch id, and may get
     the same batch again after a restart.
     """
-    aggregate, size, slide, columns = _results()[name]
+    result, state = RESULTS[name](), f"{checkpoint}/windows"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where("timestamp is not null").select("timestamp", *arrival, *columns).persist()
+        rows = batch.where("timestamp is not null")
         kept = spark.read.parquet(f"{state}/open/batch={batch_id - 1}") if batch_id else None
         earlier = spark.read.parquet(f"{state}/latest/batch={batch_id - 1}").first().latest if batch_id else None
         times = [t for t in (earlier, rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]) if t is not None]
@@ -70,16 +54,17 @@ def closed_windows(
         before = F.timestamp_micros(F.lit(earlier).cast("long") - DELAY_SECONDS * 1_000_000)
         judged = watermark_at_arrival(rows, arrival, delay=f"{DELAY_SECONDS} seconds")
         mark = F.greatest("watermark", before)
-        placed = judged.withColumn("mark", mark).withColumn("window", F.window("timestamp", size, slide))
-        open_rows = placed.where("mark is null or window.end > mark").drop("mark", "watermark", "timestamp", *arrival)
+        placed = judged.withColumn("mark", mark).withColumn("window", F.window("timestamp", result.size, result.slide))
+        sums = result.partial(placed.where("mark is null or window.end > mark"))
         if kept is not None:
-            open_rows = open_rows.unionByName(kept)
+            sums = result.merged(sums.unionByName(kept))
+        sums = sums.persist()
         closed = F.col("window.end") <= F.timestamp_micros(F.lit(latest).cast("long") - DELAY_SECONDS * 1_000_000)
         closed = F.coalesce(closed, F.lit(False))
-        publish(windows.flatten_window(aggregate(open_rows.where(closed))), batch_id)
-        open_rows.where(~closed).write.mode("overwrite").parquet(f"{state}/open/batch={batch_id}")
+        publish(windows.flatten_window(result.finished(sums.where(closed))), batch_id)
+        sums.where(~closed).coalesce(1).write.mode("overwrite").parquet(f"{state}/open/batch={batch_id}")
         spark.createDataFrame([(latest,)], "latest long").coalesce(1).write.mode("overwrite").parquet(f"{state}/latest/batch={batch_id}")
-        rows.unpersist()
+        sums.unpersist()
 
     writer = events.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(process)
     if trigger:

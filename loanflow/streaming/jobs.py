@@ -116,7 +116,6 @@ def embedded_analytics(
                     events,
                     name,
                     lambda rows, batch_id: write_batch(json_values(rows), sinks[name], batch_id),
-                    state=f"{checkpoint_root}/{name}-windows",
                     checkpoint=f"{checkpoint_root}/{name}",
                     arrival=arrival,
                     query_name=f"embedded_{name}",

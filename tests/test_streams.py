@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -62,3 +63,43 @@ def test_cumulative_risk_counts_every_scored_record(spark):
     total = [json.loads(r.value) for r in streams.lookup_customer_risk(spark, folder).collect()]
     assert all(r["applications_count"] == 1 for r in single)
     assert sum(r["applications_count"] for r in total) == len(single) > 0
+
+
+def test_window_state_holds_sums_not_events(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from loanflow.streaming.closed_windows import closed_windows
+
+    start, arrivals = datetime(2024, 3, 4), str(tmp_path / "arrivals")
+    schema = "timestamp timestamp, ingested_at timestamp, application_channel string, requested_amount float, automated_decision string"
+    found = []
+    for batch in range(3):
+        at = start + timedelta(seconds=20 * batch)
+        rows = [(at, at + timedelta(milliseconds=i), "WEB", 10.0, "APPROVED") for i in range(500)]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(arrivals)
+        stream = spark.readStream.schema(schema).parquet(arrivals)
+        publish = lambda rows, batch_id: found.extend(rows.collect())
+        closed_windows(stream, "stats", publish, str(tmp_path / "checkpoint"), ["ingested_at"], "sums", streams.AVAILABLE_NOW).awaitTermination()
+        assert spark.read.parquet(f"{tmp_path}/checkpoint/windows/open/batch={batch}").count() <= 3
+    assert not found  # all windows are still open
+    at = start + timedelta(minutes=5)
+    spark.createDataFrame([(at, at, "WEB", None, None)], schema).write.mode("append").parquet(arrivals)
+    closed_windows(spark.readStream.schema(schema).parquet(arrivals), "stats", publish, str(tmp_path / "checkpoint"), ["ingested_at"], "sums", streams.AVAILABLE_NOW).awaitTermination()
+    assert sorted((r.window_start, r.total_applications, r.avg_requested_amount, r.approved_count) for r in found) == [
+        (start - timedelta(seconds=30), 1000, 10.0, 1000),
+        (start, 1500, 10.0, 1500),
+        (start + timedelta(seconds=30), 500, 10.0, 500),
+    ]
+
+
+def test_arrivals_of_one_minute_spread_over_many_ranges(spark):
+    rows = spark.range(5000).selectExpr("timestamp_millis(id * 10) as ingested_at", "timestamp_seconds(pmod(id * 7919, 5000)) as timestamp")
+    judged = late_data.watermark_at_arrival(rows, ["ingested_at"])
+    latest, expected = None, {}
+    for r in sorted(rows.collect(), key=lambda r: r.ingested_at):
+        expected[r.ingested_at] = latest and latest.timestamp() - 60
+        latest = max(latest, r.timestamp) if latest else r.timestamp
+    assert {r.ingested_at: r.watermark and r.watermark.timestamp() for r in judged.collect()} == expected
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"(\d+, ?){50}", plan)  # the cuts between ranges
+    assert late_data.watermark_at_arrival(rows.limit(0), ["ingested_at"]).count() == 0
