@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from loanflow.functions.scoring import utc_date
 from loanflow.model import ENRICHED_EVENT
-from loanflow.operators import history, quality, risk
+from loanflow.operators import history, quality, risk, velocity
 from loanflow.operators.fraud import one_row_per_event
 from loanflow.session import scratch_path
 from loanflow.sources import messages, profile_store, tables
@@ -32,6 +32,12 @@ def dedupe_applications(spark: SparkSession, folder: str, target: str | None = N
     return _write(one_row_per_event(apps), target or scratch_path(spark, "dedupe_applications"))
 
 
+def application_velocity(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How active each application's customer, device and IP address were just before it; written as a feature table."""
+    events = one_row_per_event(tables.applications(spark, folder))
+    return _write(velocity.application_velocity(events), target or scratch_path(spark, "application_velocity"))
+
+
 def profile_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The profile store's write log as a versioned history table."""
     hist = history.profile_history(tables.profile_writes(spark, folder))
