@@ -20,6 +20,7 @@ from loanflow.sinks.messages import FolderSink, print_rows
 from loanflow.sources import profile_store, tables
 from loanflow.streaming import jobs
 from loanflow.streaming.closed_windows import closed_windows
+from loanflow.streaming.deduplicate import deduplicate_within
 
 AVAILABLE_NOW = {"availableNow": True}
 SLICES = 3
@@ -136,6 +137,17 @@ def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_deduplicate_watermarked(spark: SparkSession, folder: str, delay_seconds: int = 900) -> DataFrame:
+    """All messages less copies that follow within a quarter of an hour."""
+    out = scratch_path(spark, "recent-deliveries")
+
+    def run(stream: DataFrame) -> None:
+        deduplicate_within(stream, out, f"{out}-checkpoint", delay_seconds, AVAILABLE_NOW).awaitTermination()
+
+    in_slices(tables.messages(spark, folder), "timestamp", run)
+    return spark.read.parquet(out).drop("batch")
+
+
 def _store(spark: SparkSession, folder: str) -> str:
     target = scratch_path(spark, "profile-store")
     profile_store.ProfileStore(spark, target).load(tables.profile_writes(spark, folder))
