@@ -44,7 +44,7 @@ def byte_alphabet() -> dict[str, int]:
 class Codec:
     """Encodes and decodes as the tokenizer file's own library does, whole texts at a time."""
 
-    def __init__(self, path: str, most_bytes: int = 64 << 20):
+    def __init__(self, path: str, most_bytes: int = 128 << 20):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
