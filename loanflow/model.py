@@ -46,14 +46,6 @@ DEVICE_TYPES = ["MOBILE", "DESKTOP", "TABLET"]
 # Topic names of the two streaming pipelines.
 EMBEDDED_TOPIC = "stream-loan-events"
 LOOKUP_TOPIC = "loan-application-with-redis-events"
-EMBEDDED_OUTPUT_TOPICS = {
-    "risk": "stream-loan-events-processed-risk",
-    "fraud": "stream-loan-events-processed-fraud",
-    "stats": "stream-loan-events-processed-stats",
-    "segment": "stream-loan-events-processed-segment",
-    "channel": "stream-loan-events-processed-channel",
-}
-LOOKUP_OUTPUT_TOPIC = "loan-application-with-redis-events-processed"
 
 # Profile-store keys are this prefix followed by the decimal customer id.
 PROFILE_KEY_PREFIX = "customer:"
@@ -220,11 +212,6 @@ ENRICHED_EVENT = T.StructType(
     list(APPLICATION_EVENT.fields) + [T.StructField("customer_profile", CUSTOMER_PROFILE, True)]
 )
 
-# Landed applications carry the arrival time at the landing zone after the event fields.
-LANDED_APPLICATION = T.StructType(
-    list(APPLICATION_EVENT.fields) + [T.StructField("ingested_at", T.TimestampType(), True)]
-)
-
 # Records as a topic reader returns them.
 TOPIC_RECORD = T.StructType(
     [
@@ -238,16 +225,4 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
-# Write log of the key-value profile store.
-PROFILE_WRITE = T.StructType(
-    [
-        T.StructField("key", _S, True),
-        T.StructField("customer_id", _S, True),
-        T.StructField("data", _S, True),
-        T.StructField("written_at", T.TimestampType(), True),
-        T.StructField("write_seq", _L, True),
-    ]
-)
-
 EVENT_FIELDS = [f.name for f in APPLICATION_EVENT.fields]
-PROFILE_FIELDS = [f.name for f in CUSTOMER_PROFILE.fields]

@@ -25,16 +25,17 @@ class RiskRule:
     amount_above: float = 50000.0
     debt_to_income_above: float = 0.4
 
+    def risky_application(self) -> Column:
+        score = as_double("risk_assessment_score") > F.lit(float(self.risk_score_above))
+        return score & (as_double("requested_amount") > F.lit(float(self.amount_above)))
+
+    def indebted_applicant(self) -> Column:
+        ratio = as_double(profile_field("financial_profile.debt_to_income_ratio"))
+        return ratio > F.lit(float(self.debt_to_income_above))
+
     def condition(self) -> Column:
         # A plain conjunction: each part can then filter its own side of a join, down to the scan.
-        return (
-            (as_double("risk_assessment_score") > F.lit(float(self.risk_score_above)))
-            & (as_double("requested_amount") > F.lit(float(self.amount_above)))
-            & (
-                as_double(profile_field("financial_profile.debt_to_income_ratio"))
-                > F.lit(float(self.debt_to_income_above))
-            )
-        )
+        return self.risky_application() & self.indebted_applicant()
 
 
 @dataclass(frozen=True)

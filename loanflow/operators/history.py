@@ -15,8 +15,20 @@ from loanflow.functions.codec import decode_json, is_json_object
 from loanflow.model import CUSTOMER_PROFILE
 from loanflow.sources.profile_store import profile_key
 
-# A JSON string (group 1), or a number whose fraction is all zeros (group 2: without it).
-STRING_OR_WHOLE_NUMBER = r'("(?:[^"\\]|\\.)*+")|(-?\d+)\.0+(?![\dE])'
+# The pieces of a JSON text: strings, numbers, and what stands between them.
+JSON_PIECE = r'"(?:[^"\\]|\\.)*+"|-?\d[\d.eE+-]*|[^"\d-]+|-'
+
+
+def _one_spelling(json: F.Column) -> F.Column:
+    """The JSON text with equal numbers written alike: ``1e1`` and ``10.0`` as ``10``. Strings stay."""
+
+    def rewritten(piece: F.Column) -> F.Column:
+        number = piece.cast("double")
+        whole = (number % 1 == 0) & (F.abs(number) < 1e37)
+        spelt = F.when(whole, number.cast("decimal(38,0)").cast("string")).otherwise(number.cast("string"))
+        return F.when(piece.rlike(r"^-?\d+[.eE]"), spelt).otherwise(piece)
+
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(JSON_PIECE), F.lit(0)), rewritten), "")
 
 
 def _version_order() -> list[F.Column]:
@@ -51,8 +63,8 @@ def profile_diff(writes: DataFrame) -> DataFrame:
     """
 
     def value(v: F.Column) -> F.Column:
-        """One spelling for equal values: keys in order, and whole numbers without a fraction (strings stay)."""
-        return F.when(~F.is_variant_null(v), F.regexp_replace(F.to_json(v), STRING_OR_WHOLE_NUMBER, "$1$2"))
+        """One spelling for equal values, with keys in order."""
+        return F.when(~F.is_variant_null(v), _one_spelling(F.to_json(v)))
 
     def parsed(c: F.Column) -> F.Column:
         fields = F.try_parse_json(c).cast("map<string,variant>")

@@ -44,21 +44,31 @@ def alert_counts_daily(
 
 
 def customer_alert_summary(
-    enriched: DataFrame, risk: RiskRule = RiskRule(), fraud: FraudRule = FraudRule()
+    applications: DataFrame, profiles: DataFrame, risk: RiskRule = RiskRule(), fraud: FraudRule = FraudRule()
 ) -> DataFrame:
-    """Per customer: volume, alert counts, distinct devices, first and last time, risk band."""
-    return (
-        enriched.groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("applications"),
-            F.count_if(risk.condition()).alias("risk_alerts"),
-            F.count_if(fraud.condition()).alias("fraud_alerts"),
-            F.countDistinct("device_fingerprint").alias("distinct_devices"),
-            F.min("timestamp").alias("first_application"),
-            F.max("timestamp").alias("last_application"),
-            F.avg(F.col("risk_assessment_score").cast("double")).alias("avg_risk_score"),
-        )
-        .withColumn("risk_segment", risk_band("avg_risk_score"))
+    """Per customer with a profile: volume, alert counts, distinct devices, first and last time, risk band.
+
+    Applications are added up before the join, so it gets one row per customer.
+    """
+    summed = applications.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count_if(risk.risky_application()).alias("risky"),
+        F.count_if(fraud.condition()).alias("fraud_alerts"),
+        F.countDistinct("device_fingerprint").alias("distinct_devices"),
+        F.min("timestamp").alias("first_application"),
+        F.max("timestamp").alias("last_application"),
+        F.avg(F.col("risk_assessment_score").cast("double")).alias("avg_risk_score"),
+    )
+    return enrich_applications(summed, profiles).select(
+        "customer_id",
+        "applications",
+        F.when(risk.indebted_applicant(), F.col("risky")).otherwise(0).alias("risk_alerts"),
+        "fraud_alerts",
+        "distinct_devices",
+        "first_application",
+        "last_application",
+        "avg_risk_score",
+        risk_band("avg_risk_score").alias("risk_segment"),
     )
 
 

@@ -77,7 +77,7 @@ def alert_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer volume, alerts, devices and risk band."""
-    return reports.customer_alert_summary(_enriched(spark, folder))
+    return reports.customer_alert_summary(tables.applications(spark, folder), tables.profiles(spark, folder))
 
 
 def application_cube(spark: SparkSession, folder: str) -> DataFrame:

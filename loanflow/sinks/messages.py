@@ -1,8 +1,8 @@
 """Writing (key, value) messages to a topic or a folder, in batch or as a stream.
 
 A sink is described by a config object; the stream writer checks the
-config's kind before starting, so a console config handed to a topic sink is
-rejected up front rather than failing inside a running query.
+config's kind before starting, so a wrong one is rejected up front rather than
+failing inside a running query.
 """
 
 from __future__ import annotations
@@ -28,13 +28,6 @@ class FolderSink:
     path: str
 
 
-@dataclass(frozen=True)
-class ConsoleSink:
-    """Print each micro-batch; untruncated by default."""
-
-    truncate: bool = False
-
-
 MessageSink = KafkaSink | FolderSink
 
 
@@ -95,42 +88,3 @@ def print_rows(rows: DataFrame, truncate: bool = False) -> None:
     for row in rows.toLocalIterator():
         values = ["NULL" if value is None else str(value) for value in row]
         print(" | ".join(v if len(v) <= 20 or not truncate else f"{v[:17]}..." for v in values))
-
-
-def stream_to_console(
-    rows: DataFrame,
-    query_name: str,
-    checkpoint: str,
-    sink: ConsoleSink = ConsoleSink(),
-    output_mode: str = "append",
-    trigger: dict | None = None,
-    tee_path: str | None = None,
-) -> StreamingQuery:
-    """Print every micro-batch of a streaming result in full.
-
-    With ``tee_path`` each printed batch is also written there, one folder per
-    batch id (rewritten if a batch is replayed), so what was shown can be
-    inspected later.
-    """
-    if not isinstance(sink, ConsoleSink):
-        raise TypeError(f"a console stream needs a console sink, got {type(sink).__name__}")
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            print(f"-------- batch {batch_id} --------")
-            print_rows(batch, sink.truncate)
-            if tee_path:
-                batch.write.mode("overwrite").parquet(f"{tee_path}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = (
-        rows.writeStream.queryName(query_name)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(show)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
