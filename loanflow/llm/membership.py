@@ -24,7 +24,9 @@ def marked(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
     Both sides need equal types in these columns; a null matches a null.
     """
     bit = F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")
-    bitmaps = keys.select(_slot(columns).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bitmap")).agg(bit)
+    # Slots are shuffled, not bitmaps: each of many tasks would otherwise send most of the 4 MB.
+    slots = keys.select(_slot(columns).alias("slot")).distinct().withColumn("bitmap", F.bitmap_bucket_number("slot"))
+    bitmaps = slots.repartition("bitmap").groupBy("bitmap").agg(bit)
     place = F.bitmap_bit_position(_slot(columns))
     byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     found = rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(_slot(columns)) == F.col("bitmap"), "left")
