@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pytest
+
 from loanflow.llm.licenses import PHRASES, scan_licenses
-from loanflow.llm.url_filter import judge_pages
+from loanflow.llm.url_filter import judge_pages, propagated
+from loanflow.session import checkpoint_root
 from tests.llm.conftest import documents
 
 RULES = {"net/": "block", "example.com/de/": "block", "example.net/en/": "allow", "org/fr/": "allow"}
@@ -30,14 +34,43 @@ def test_rules_and_link_trust(spark):
 
 def test_distrust_does_not_depend_on_size(spark):
     to = lambda *hosts: " ".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    # Links to hosts without pages count too. Distrust fades with distance: farther.io links to no blocked host itself.
     pages = {"bad.net": "", "farm.io": to("bad.net"), "farther.io": to("farm.io"), "mixed.io": to("bad.net", "a.io", "b.io", "c.io"), "fr.org": to("named.io"), "named.io": to("bad.net")}
-    rows = [(f"http://{host}/fr/{i}", html) for host, html in pages.items() for i in range(40)]
+    pages |= {"away.io": to("absent.net"), "www.lone.net": "", "lone.io": "", "www.lone.io": ""}
+    rows = [(f"http://{host}/fr/{i}", html) for host, html in pages.items() for i in range(1 if host == "bad.net" else 40)]
     rows = [(i, *row) for i, row in enumerate(rows)]
     verdicts = {(r.host, r.verdict) for r in judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    blocked = {"bad.net", "farm.io", "farther.io"}
+    blocked = {"bad.net", "farm.io", "away.io", "www.lone.net"}
     assert verdicts == {(host, "block" if host in blocked else "allow") for host in pages}
 
 
+def test_ranks_equal_solved_pagerank(spark):
+    r = np.random.default_rng(4)
+    n, damping = 30, 0.85
+    links = r.integers(1, 5, (n, n)) * (r.random((n, n)) < 0.1) * (1 - np.eye(n))
+    forth = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
+    back = forth.T / np.where(forth.sum(axis=0) > 0, forth.sum(axis=0), 1)[:, None]
+    judged = {"trust": (r.random(n) < 0.3) * 1.0, "distrust": r.random(n)}
+    expected = {}
+    for kind, moves in (("trust", forth), ("distrust", back)):
+        brought = [np.linalg.solve(np.eye(n) - damping * moves.T, start) - start for start in (judged[kind], np.ones(n))]
+        expected |= {(kind, str(i)): brought[0][i] / brought[1][i] for i in range(n) if brought[1][i] > 1e-9}
+    edges = [(str(i), str(j), float(forth[i, j])) for i, j in zip(*np.nonzero(links))]
+    seeds = [(str(i), float(judged["trust"][i]), float(judged["distrust"][i])) for i in range(n)]
+    checkpoint_root(spark)
+    found = propagated(spark.createDataFrame(seeds, "host string, trust double, distrust double"), spark.createDataFrame(edges, "host string, linked string, share double"))
+    assert {(x.kind, x.host): x.share for x in found.collect()} == pytest.approx(expected, abs=0.01)
+
+
+def test_pages_empty_repeated_and_very_long(spark):
+    schema = "page_id long, url string, html string, distrust double, share int"
+    assert judge_pages(spark.createDataFrame([], schema)).count() == 0
+    long = '<a href="//x.net/y">n</a>' * 50_000
+    rows = [(1, "http://a.io/", long, 1.0, 1)] * 2 + [(None, None, None, None, None), (2, "http://b.io", "", None, 1)]
+    found = sorted((r.page_id or 0, r.verdict) for r in judge_pages(spark.createDataFrame(rows, schema)).collect())
+    assert found == [(0, "allow"), (1, "block"), (1, "block"), (2, "allow")]
+
+
 def test_license_phrases_and_notices(spark, odd_texts):
     r = random.Random(10)
     parts = ["Under the MIT License", "cc-by-nc", "CC BY", "nc", "Apache License, Version 2.0", "the", "é", "K", "\n", "...", "under the mit"]
