@@ -1,10 +1,11 @@
 """Licence mentions by a positional index of rare words.
 
 Licence notices are told by few rare words in a fixed order. The words of known
-notices are weighed by how few documents hold them. A document's rarest notice
-words are looked up in an index of (word, notice, position); where several of
-them agree on where the notice would have to begin, it is a candidate, and its
-mandatory key phrase has to stand there for the label to count.
+notices are weighed by how few documents hold them, and the index holds each
+notice's rarest mandatory word with its position. Where a document has such a
+word, the notice would have to begin at one certain place. It is found if enough
+of its other rare words stand where they should from there, and its whole key
+phrase does.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ NOTICES = [
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "hereby granted free of charge"),
     ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("gpl-3", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    ("gpl-2", "this program is licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-3", f"under the terms of the {GPL_HEADER} either version 3 of the license", f"{GPL_HEADER} either version 3 of the license"),
     ("gpl-3", f"under the terms of the {GPL_HEADER} version 3", f"{GPL_HEADER} version 3"),
     ("gpl-3", "under the terms of the gnu general public license version 3", "gnu general public license version 3"),
@@ -48,8 +49,8 @@ NOTICES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
-RAREST = 8  # words of a notice that are indexed, and of a document that are looked up for each notice
-AGREEING = 0.6  # share of a notice's indexed weight that has to agree on a place
+RAREST = 8  # words of a notice whose places are compared
+AGREEING = 0.6  # share of these words' weight that has to stand at the right places
 
 
 def normalised(text: Column) -> Column:
@@ -83,29 +84,49 @@ def word_weights(texts: DataFrame) -> dict[str, float]:
     return {w: 1 + math.log((found.get("", 0) + 1) / (found.get(w, 0) + 1)) for w in known}
 
 
+def notice_index(weights: dict[str, float]) -> list[tuple]:
+    """(word, place, notice's label, its words) for every place of a notice's rarest mandatory word.
+
+    A notice without this word lacks its key phrase, so one word is enough to find them all.
+    """
+    index = []
+    for label, notice, phrase in NOTICES:
+        words, key = notice.split(), phrase.split()
+        begin = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
+        rarest = sorted(range(len(words)), key=lambda i: (-weights[words[i]], i))[:RAREST]
+        total = sum(weights[words[i]] for i in rarest)
+        compared = [(i, w, weights[w] / total if i in rarest else 0.0, begin <= i < begin + len(key)) for i, w in enumerate(words)]
+        place = max(range(begin, begin + len(key)), key=lambda i: (weights[words[i]], -i))
+        index.append((words[place], place, label, compared))
+    return index
+
+
+def surroundings(words: Column, sought: list[str], reach: int) -> Column:
+    """For each of the ``sought`` words in an array: the word, and up to ``reach`` words on both sides of it."""
+
+    def around(all_words: Column) -> Column:
+        places = F.filter(F.transform(all_words, lambda word, at: F.when(word.isin(sought), at)), lambda at: at.isNotNull())
+        near = lambda at: F.slice(all_words, F.greatest(at - reach, F.lit(0)) + 1, F.lit(2 * reach + 1))
+        return F.transform(places, lambda at: F.struct(F.get(all_words, at).alias("word"), F.least(at, F.lit(reach)).alias("at"), near(at).alias("near")))
+
+    return F.get(F.transform(F.array(words), around), F.lit(0))  # the outer array makes Spark compute the words once
+
+
 def find_notices(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
     """(row, label, agreement) for the notices found in ``texts`` (columns row and words)."""
-    index, anchors = [], set()
-    for number, (label, notice, phrase) in enumerate(NOTICES):
-        places = sorted(enumerate(notice.split()), key=lambda p: (-weights[p[1]], p[0]))[:RAREST]
-        total = sum(weights[w] for _, w in places)
-        index += [(word, number, label, phrase, place, weights[word] / total) for place, word in places]
-        anchors.add(max(phrase.split(), key=lambda w: (weights[w], w)))
-    spark = texts.sparkSession
-    postings = F.broadcast(spark.createDataFrame(index, "word string, notice int, label string, phrase string, place int, weight double"))  # at most RAREST rows a notice
-
-    # Without a key phrase's rarest word there is no key phrase, so these texts can hold no notice.
-    possible = texts.where(F.arrays_overlap(F.split("words", " "), F.array(*map(F.lit, sorted(anchors)))))
-    phrases = sorted({phrase for _, _, phrase in NOTICES})
-    verified = F.array_compact(F.array(*[F.when(F.contains("words", F.lit(f" {p} ")), F.lit(p)) for p in phrases]))
-    holding = possible.select("row", "words", verified.alias("verified")).where(F.size("verified") > 0)
-    words = holding.select("row", "verified", F.posexplode(F.split(F.btrim("words"), " ")).alias("at", "word"))
-    votes = words.join(postings, "word").where(F.array_contains("verified", F.col("phrase")))
-    agreeing = votes.groupBy("row", "label", "notice", (F.col("at") - F.col("place")).alias("begin")).agg(
-        F.collect_set(F.struct("place", "weight")).alias("agreeing")  # at most RAREST entries
-    )
-    agreement = F.aggregate("agreeing", F.lit(0.0), lambda total, vote: total + vote.weight)
-    return agreeing.select("row", "label", F.least(F.lit(1.0), agreement).alias("agreement")).where(F.col("agreement") >= AGREEING)
+    index = notice_index(weights)
+    kind = "word string, place int, label string, compared array<struct<place: int, word: string, weight: double, mandatory: boolean>>"
+    postings = F.broadcast(texts.sparkSession.createDataFrame(index, kind))  # one row for each notice
+    sought = sorted({word for word, *_ in index})
+    reach = max(len(compared) for *_, compared in index)
+
+    split = F.split(F.btrim("words"), " ")
+    holding = texts.where(F.arrays_overlap(split, F.array(*map(F.lit, sought))))
+    candidates = holding.select("row", F.inline(surroundings(split, sought, reach))).join(postings, "word")
+    stands = lambda c: F.coalesce(F.get("near", F.col("at") - F.col("place") + c.place) == c.word, F.lit(False))
+    agreement = F.aggregate("compared", F.lit(0.0), lambda total, c: total + F.when(stands(c), c.weight).otherwise(0.0))
+    whole_phrase = F.forall("compared", lambda c: ~c.mandatory | stands(c))
+    return candidates.where(whole_phrase).select("row", "label", F.least(F.lit(1.0), agreement).alias("agreement")).where(F.col("agreement") >= AGREEING)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

@@ -112,3 +112,19 @@ def test_gnu_file_headers(spark):
     ]
     found = {row.doc_id: row.labels for row in scan_licenses(documents(spark, [text for _, text in headers])).collect()}
     assert [found[i] for i in range(len(headers))] == [label for label, _ in headers]
+
+
+def test_notices_need_their_phrase_in_place(spark):
+    notice = "this work is licensed under the gnu general public license version 3"
+    far = "word " * 60
+    texts = [
+        "this work is licensed under the gnu general public licence version 3. " + far + "gnu general public license version 3",  # phrase elsewhere
+        far * 300 + notice + " " + far * 300,
+        notice.removeprefix("this work is "),
+        f"{notice} {notice} all rights reserved",
+        "license " * 5000,
+        None,
+    ]
+    found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == ["", "gpl-3", "gpl-3", "all-rights-reserved,gpl-3", "", ""]
+    assert scan_licenses(documents(spark, [])).count() == 0
