@@ -3,9 +3,9 @@
 Licence notices are told by few rare words in a fixed order. The words of known
 notices are weighed by how few documents hold them, and the index holds each
 notice's rarest mandatory word with its position. Where a document has such a
-word, the notice would have to begin at one certain place. It is found if enough
-of its other rare words stand where they should from there, and its whole key
-phrase does.
+word, the notice would have to begin at one certain place. It is found if its
+whole key phrase stands where it should from there, and enough of the rare words
+around the phrase do, too: to name a licence isn't to grant it.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ NOTICES = [
     ("cc-by", "licensed under a creative commons attribution 4 0 international license", "creative commons attribution 4"),
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
-RAREST = 8  # words of a notice whose places are compared
+RAREST = 8  # words around a notice's key phrase whose places are compared
 AGREEING = 0.6  # share of these words' weight that has to stand at the right places
 
 
@@ -93,10 +93,11 @@ def notice_index(weights: dict[str, float]) -> list[tuple]:
     for label, notice, phrase in NOTICES:
         words, key = notice.split(), phrase.split()
         begin = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-        rarest = sorted(range(len(words)), key=lambda i: (-weights[words[i]], i))[:RAREST]
+        mandatory = range(begin, begin + len(key))
+        rarest = sorted(set(range(len(words))) - set(mandatory), key=lambda i: (-weights[words[i]], i))[:RAREST]
         total = sum(weights[words[i]] for i in rarest)
-        compared = [(i, w, weights[w] / total if i in rarest else 0.0, begin <= i < begin + len(key)) for i, w in enumerate(words)]
-        place = max(range(begin, begin + len(key)), key=lambda i: (weights[words[i]], -i))
+        compared = [(i, w, weights[w] / total if i in rarest else 0.0, i in mandatory) for i, w in enumerate(words)]
+        place = max(mandatory, key=lambda i: (weights[words[i]], -i))
         index.append((words[place], place, label, compared))
     return index
 
@@ -124,9 +125,9 @@ def find_notices(texts: DataFrame, weights: dict[str, float]) -> DataFrame:
     holding = texts.where(F.arrays_overlap(split, F.array(*map(F.lit, sought))))
     candidates = holding.select("row", F.inline(surroundings(split, sought, reach))).join(postings, "word")
     stands = lambda c: F.coalesce(F.get("near", F.col("at") - F.col("place") + c.place) == c.word, F.lit(False))
-    agreement = F.aggregate("compared", F.lit(0.0), lambda total, c: total + F.when(stands(c), c.weight).otherwise(0.0))
+    missing = F.aggregate("compared", F.lit(0.0), lambda total, c: total + F.when(stands(c), 0.0).otherwise(c.weight))
     whole_phrase = F.forall("compared", lambda c: ~c.mandatory | stands(c))
-    return candidates.where(whole_phrase).select("row", "label", F.least(F.lit(1.0), agreement).alias("agreement")).where(F.col("agreement") >= AGREEING)
+    return candidates.where(whole_phrase).select("row", "label", F.greatest(F.lit(0.0), 1 - missing).alias("agreement")).where(F.col("agreement") >= AGREEING)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:

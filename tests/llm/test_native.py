@@ -122,9 +122,10 @@ def test_notices_need_their_phrase_in_place(spark):
         far * 300 + notice + " " + far * 300,
         notice.removeprefix("this work is "),
         f"{notice} {notice} all rights reserved",
+        "as gnu general public license version 3 says",  # names the licence only
         "license " * 5000,
         None,
     ]
     found = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
-    assert [found[i] for i in range(len(texts))] == ["", "gpl-3", "gpl-3", "all-rights-reserved,gpl-3", "", ""]
+    assert [found[i] for i in range(len(texts))] == ["", "gpl-3", "gpl-3", "all-rights-reserved,gpl-3", "", "", ""]
     assert scan_licenses(documents(spark, [])).count() == 0
