@@ -284,13 +284,16 @@ def _keep_first_function():
 
     def keep_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Emit a key's earliest record (timestamp, partition, offset) the first time the key is seen."""
-        frames = [b for b in batches if not b.empty]
-        if state.exists or not frames:
+        if state.exists:
             return
-        records = pd.concat(frames, ignore_index=True)
-        first = records.sort_values(["timestamp", "partition", "offset"], kind="stable").head(1)
-        state.update((True,))
-        yield first
+        first = None
+        for records in batches:  # only the earliest record so far is held, however many share the key
+            if not records.empty:
+                found = records if first is None else pd.concat([first, records], ignore_index=True)
+                first = found.sort_values(["timestamp", "partition", "offset"], kind="stable").head(1)
+        if first is not None:
+            state.update((True,))
+            yield first
 
     return keep_first
 
