@@ -126,8 +126,10 @@ def stream_rate_limit(spark: SparkSession, folder: str, most: int = 1000) -> Dat
     records = tables.messages(spark, folder)
     records.write.option("maxRecordsPerFile", most).parquet(files)
     stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(files)
-    jobs.batch_sizes(stream, out, f"{out}-checkpoint", AVAILABLE_NOW).awaitTermination()
-    return spark.read.parquet(out).select("batch_id", "records")
+    sizes: dict[int, int] = {}
+    jobs.batch_sizes(stream, sizes.__setitem__, f"{out}-checkpoint", AVAILABLE_NOW).awaitTermination()
+    spark.createDataFrame(list(sizes.items()), "batch_id long, records long").coalesce(1).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def stream_deduplicate(spark: SparkSession, folder: str) -> DataFrame:

@@ -314,17 +314,18 @@ def deduplicate_records(records: DataFrame) -> DataFrame:
 
 
 def batch_sizes(
-    records: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame, report: Callable[[int, int], None], checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Record how many records each micro-batch took (one row per non-empty batch)."""
+    """Call ``report`` with each non-empty micro-batch's id and how many records it took.
+
+    Batches are many when they are small, so nothing is written for each of them.
+    A repeated micro-batch is reported again under its id.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         n = batch.count()
         if n:
-            spark.createDataFrame([(batch_id, n)], "batch_id BIGINT, records BIGINT").write.mode(
-                "overwrite"
-            ).parquet(f"{out_path}/batch={batch_id}")
+            report(batch_id, n)
 
     writer = (
         records.writeStream.queryName("batch_sizes")

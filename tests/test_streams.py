@@ -57,6 +57,19 @@ def test_topic_streams_deliver_each_record_once(spark):
     assert found == {(r.topic, r.partition, r.offset) for r in first.values()}
 
 
+def test_small_batches_are_counted_without_a_write_for_each(spark, tmp_path):
+    from loanflow.streaming import jobs
+
+    for k in range(3):
+        spark.range(k + 1).coalesce(1).write.mode("append").parquet(f"{tmp_path}/records")
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/records")
+    sizes = {}
+    query = jobs.batch_sizes(stream, sizes.__setitem__, f"{tmp_path}/checkpoint", streams.AVAILABLE_NOW)
+    query.awaitTermination()
+    assert sorted(sizes) == [0, 1, 2] and sorted(sizes.values()) == [1, 2, 3]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= 2 * len(sizes)  # those of the counts
+
+
 def test_cumulative_risk_counts_every_scored_record(spark):
     folder = tables_dir("sf0.001")
     single = [json.loads(r.value) for r in streams.stream_customer_risk(spark, folder).collect()]
