@@ -1,60 +1,63 @@
 """How active a customer, device and IP address were just before each application.
 
-Every earlier application counts from its own time until it expires, so it adds
-to a running total at the one time and takes the same away at the other. Totals
-run inside one hour of one key at a time, on top of what the key's earlier hours
-add up to; so a key that owns a large share of all applications is still spread
-over many tasks.
+Time is cut into slots as long as the time looked back on. An application then
+counts in two slots only: in its own from its time on, and in the next one until
+it expires there. So every slot of a key is added up on its own by running
+totals, with one shuffle for each kind of key, and a busy key spreads over as
+many tasks as it has slots.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR = 3_600_000_000  # microseconds
 DAY = 24 * HOUR
 
 
-def _with_totals(events: DataFrame, changes: DataFrame, key: str, names: list[str]) -> DataFrame:
-    """``events`` with the sums, under ``names``, of all ``changes`` of the same key that lie strictly before them.
+def _in_slots(events: DataFrame, key: str, length: int, needed: list[str]) -> DataFrame:
+    """``events`` in their own slots, each with a copy in the next slot, placed ``at`` the time when it expires.
 
-    Both have columns ``key`` and ``at``; the sums are null where the key is.
+    Copies have ``own`` false and hold only the key and the ``needed`` columns.
+    Events without a key have no copy and share no slot, so they spread over tasks.
     """
-    own = events.where(F.col(key).isNotNull()).select("*", *[F.lit(0.0).alias(n) for n in names], F.lit(True).alias("own"))
-    rows = own.unionByName(changes.where(F.col(key).isNotNull()), allowMissingColumns=True).withColumn("hour", F.floor(F.col("at") / HOUR))
-    within = Window.partitionBy(key, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    hours = rows.groupBy(key, "hour").agg(*[F.sum(n).alias(n) for n in names])
-    before = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = hours.select(key, "hour", *[F.sum(n).over(before).alias(f"{n}_before") for n in names])
-    running = rows.select("*", *[F.sum(n).over(within).alias(f"{n}_within") for n in names]).where("own").join(hours, [key, "hour"])
-    total = lambda n: F.coalesce(f"{n}_within", F.lit(0.0)) + F.coalesce(f"{n}_before", F.lit(0.0))
-    found = running.select(*events.columns, *[total(n).alias(n) for n in names])
-    return found.unionByName(events.where(F.col(key).isNull()), allowMissingColumns=True)
+    start = F.col("at") - F.pmod("at", F.lit(length))
+    place = lambda own, at, slot: F.struct(F.lit(own).alias("own"), at.alias("at"), slot.alias("slot"))
+    both = F.array(place(True, F.col("at"), start), place(False, F.col("at") + length, start + length))
+    places = F.when(F.col(key).isNull(), F.array(place(True, F.col("at"), F.xxhash64("event_id")))).otherwise(both)
+    kept = [F.col(c) if c in (key, *needed) else F.when(F.col("place.own"), F.col(c)).alias(c) for c in events.columns if c != "at"]
+    return events.withColumn("place", F.explode(places)).select(*kept, "place.*").repartition(key, "slot")
+
+
+def _before(key: str, at_start: Column, change: Column) -> Column:
+    """The slot's sum of ``at_start`` and of every ``change`` strictly before the row's time; null without a key."""
+    slot = Window.partitionBy(key, "slot").orderBy("at")
+    whole = slot.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = slot.rangeBetween(Window.unboundedPreceding, -1)
+    return F.when(F.col(key).isNotNull(), F.sum(at_start).over(whole) + F.coalesce(F.sum(change).over(earlier), F.lit(0)))
 
 
-def _lasting(events: DataFrame, key: str, length: int, **amounts: str) -> DataFrame:
-    """Changes that add each event's amounts at its time and take them away when it is older than ``length``."""
-    ends = F.explode(F.array(F.struct(F.col("at"), F.lit(1).alias("sign")), F.struct((F.col("at") + length).alias("at"), F.lit(-1).alias("sign")))).alias("end")
-    signed = [(F.expr(amount).cast("double") * F.col("end.sign")).alias(name) for name, amount in amounts.items()]
-    return events.select("*", ends).select(key, "end.at", *signed)
+def _amount_before(key: str, amount: Column) -> Column:
+    """The sum of ``amount`` over the key's earlier events that have not expired."""
+    return _before(key, F.when(F.col("own"), 0).otherwise(amount), F.when(F.col("own"), amount).otherwise(-amount))
 
 
-def _distinct_users(events: DataFrame, key: str, user: str, length: int, name: str) -> DataFrame:
-    """Changes that count each ``user`` of a key once, from its first event until none is younger than ``length``.
+def _with_turns(rows: DataFrame, key: str, user: str) -> DataFrame:
+    """Add whether a ``user`` of the key counts ``at_start`` of the slot, and the ``change`` where one begins or ceases to.
 
-    A user's event counts until it expires or the user's next one takes over.
+    A user counts until the last copy expires, and from the first event of the
+    slot on; where that comes before the copy expires, nothing changes.
     """
-    used = events.where(F.col(key).isNotNull() & F.col(user).isNotNull()).select(key, user, "at").distinct().withColumn("hour", F.floor(F.col("at") / HOUR))
-    by_hour = used.groupBy(key, user, "hour").agg(F.min("at").alias("first"))
-    later = by_hour.select(key, user, "hour", F.lead("first").over(Window.partitionBy(key, user).orderBy("hour")).alias("later"))
-    following = F.lead("at").over(Window.partitionBy(key, user, "hour").orderBy("at")).alias("following")
-    spans = used.select("*", following).join(later, [key, user, "hour"])
-    end = F.least(F.coalesce("following", "later", F.col("at") + length), F.col("at") + length)
-    ends = F.explode(F.array(F.struct(F.col("at"), F.lit(1.0).alias(name)), F.struct(end.alias("at"), F.lit(-1.0).alias(name)))).alias("end")
-    return spans.select(key, ends).select(key, "end.*")
+    turns = Window.partitionBy(key, "slot", user).orderBy("own", "at")  # copies first
+    place = F.struct("own", "at")
+    marked = rows.select("*", F.lead(place).over(turns).alias("next"), F.lag(place).over(turns).alias("last"))
+    known = F.col(user).isNotNull()
+    last_copy = known & ~F.col("own") & F.coalesce("next.own", F.lit(True))
+    first_own = known & F.col("own") & ~F.coalesce("last.own", F.lit(False))
+    ceases = last_copy & F.coalesce(F.col("next.at") >= F.col("at"), F.lit(True))
+    begins = first_own & F.coalesce(F.col("at") >= F.col("last.at"), F.lit(True))
+    return marked.select(*rows.columns, last_copy.cast("int").alias("at_start"), (begins.cast("int") - ceases.cast("int")).alias("change"))
 
 
 def application_velocity(events: DataFrame) -> DataFrame:
@@ -66,23 +69,26 @@ def application_velocity(events: DataFrame) -> DataFrame:
     hour. Spaces around an address don't count. A figure is null if the event
     lacks what it is about.
     """
+    customer, device, address = "customer_id", "device_fingerprint", "ip_address"
     rows = events.where("timestamp is not null").select(
         "event_id",
-        "timestamp",
         F.unix_micros("timestamp").alias("at"),
-        "customer_id",
-        "device_fingerprint",
-        F.btrim("ip_address", F.lit(" ")).alias("ip_address"),
-        "requested_amount",
+        customer,
+        device,
+        F.btrim(address, F.lit(" ")).alias(address),
+        F.coalesce(F.col("requested_amount").cast("double"), F.lit(0.0)).alias("amount"),
     )
-    amount = "coalesce(requested_amount, 0)"
-    device, customer = "device_fingerprint", "customer_id"
-    steps = [
-        (customer, ["customer_applications_24h", "customer_amount_24h"], _lasting(rows, customer, DAY, customer_applications_24h="1", customer_amount_24h=amount)),
-        (device, ["device_applications_24h"], _lasting(rows, device, DAY, device_applications_24h="1")),
-        (device, ["device_customers_24h"], _distinct_users(rows, device, customer, DAY, "device_customers_24h")),
-        ("ip_address", ["ip_applications_1h"], _lasting(rows, "ip_address", HOUR, ip_applications_1h="1")),
-    ]
-    found = reduce(lambda known, step: _with_totals(known, step[2], step[0], step[1]), steps, rows)
-    names = [name for _, names, _ in steps for name in names]
-    return found.select("event_id", "timestamp", *[F.col(n) if n == "customer_amount_24h" else F.col(n).cast("long").alias(n) for n in names])
+    one = F.lit(1)
+    by_customer = _in_slots(rows, customer, DAY, ["amount"]).select(
+        "event_id", "at", "own", customer, device, address,
+        _amount_before(customer, one).alias("customer_applications_24h"),
+        _amount_before(customer, F.col("amount")).alias("customer_amount_24h"),
+    ).where("own").drop("own")
+    by_device = _with_turns(_in_slots(by_customer, device, DAY, [customer]), device, customer).select(
+        "event_id", "at", "own", address, "customer_applications_24h", "customer_amount_24h",
+        _amount_before(device, one).alias("device_applications_24h"),
+        _before(device, F.col("at_start"), F.col("change")).alias("device_customers_24h"),
+    ).where("own").drop("own")
+    by_address = _in_slots(by_device, address, HOUR, []).select("*", _amount_before(address, one).alias("ip_applications_1h")).where("own")
+    figures = ["customer_applications_24h", "customer_amount_24h", "device_applications_24h", "device_customers_24h", "ip_applications_1h"]
+    return by_address.select("event_id", F.timestamp_micros("at").alias("timestamp"), *figures)
