embedded_analytics: decode each micro-batch once for a windowed result

Symptom: Each windowed result of embedded_analytics decoded the same messages four times per micro-batch.
Evidence: A micro-batch computes every column of its stream on each pass, and judging late rows takes several passes: 80,248 rows were read for 8,016 results.
Fix: The stream now selects only what an event adds to its window before the micro-batch starts, and those few columns stay on disk until the batch is done. All windowed streams share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 767 -> 679 s, shuffle 0.20 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1654 -> 1241 s, shuffle 1.20 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 31.86 -> 13.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 137 -> 104 MB; with hot keys, at 1 GB of input CPU 666 -> 705 s, shuffle 0.20 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 2.30 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -45,14 +45,17 @@ class WindowedResult:
     sums: dict[str, Column]  # what each event adds
     figures: list[Column]  # the result's columns, from the sums
 
+    def additions(self, rows: DataFrame, *kept: str | Column) -> DataFrame:
+        """Each event's group and what it adds to the sums, next to the columns ``kept``."""
+        return rows.select(*kept, *[column.alias(name) for name, column in (self.keys | self.sums).items()])
+
     def partial(self, rows: DataFrame) -> DataFrame:
         """The sums of some events, which the column ``window`` may have placed already."""
         window = F.col("window") if "window" in rows.columns else F.window(EVENT_TIME, self.size, self.slide).alias("window")
-        keys = [column.alias(name) for name, column in self.keys.items()]
-        return rows.groupBy(window, *keys).agg(*[F.sum(column).alias(name) for name, column in self.sums.items()])
+        return self.merged(self.additions(rows, window))
 
     def merged(self, partials: DataFrame) -> DataFrame:
-        """Sums of the same window and group added up."""
+        """Additions to the same window and group, or sums of them, added up."""
         return partials.groupBy("window", *self.keys).agg(*[F.sum(name).alias(name) for name in self.sums])
 
     def finished(self, sums: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,9 +44,8 @@ def closed_windows(
     """
     result, state = RESULTS[name](), f"{checkpoint}/windows"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.where("timestamp is not null")
+    def process(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         kept = spark.read.parquet(f"{state}/open/batch={batch_id - 1}") if batch_id else None
         earlier = spark.read.parquet(f"{state}/latest/batch={batch_id - 1}").first().latest if batch_id else None
         times = [t for t in (earlier, rows.agg(F.max(F.unix_micros("timestamp"))).first()[0]) if t is not None]
@@ -55,7 +55,7 @@ def closed_windows(
         judged = watermark_at_arrival(rows, arrival, delay=f"{DELAY_SECONDS} seconds")
         mark = F.greatest("watermark", before)
         placed = judged.withColumn("mark", mark).withColumn("window", F.window("timestamp", result.size, result.slide))
-        sums = result.partial(placed.where("mark is null or window.end > mark"))
+        sums = result.merged(placed.where("mark is null or window.end > mark"))
         if kept is not None:
             sums = result.merged(sums.unionByName(kept))
         sums = sums.persist()
@@ -66,7 +66,17 @@ def closed_windows(
         spark.createDataFrame([(latest,)], "latest long").coalesce(1).write.mode("overwrite").parquet(f"{state}/latest/batch={batch_id}")
         sums.unpersist()
 
-    writer = events.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(process)
+    def read_once(batch: DataFrame, batch_id: int) -> None:
+        """Judging takes several passes, and without a copy each would decode or join the events again."""
+        rows = batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            process(rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    # Columns are chosen before the micro-batch, which otherwise reads every column of the stream.
+    added = result.additions(events.where("timestamp is not null"), "timestamp", *arrival)
+    writer = added.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(read_once)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()

@@ -105,6 +105,30 @@ def test_window_state_holds_sums_not_events(spark, tmp_path):
     ]
 
 
+def test_windowed_stream_computes_each_needed_column_once(spark, tmp_path):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import functions as F
+
+    from loanflow.streaming.closed_windows import closed_windows
+
+    start, arrivals, found = datetime(2024, 3, 4), str(tmp_path / "arrivals"), []
+    at = lambda seconds: start + timedelta(seconds=seconds)
+    rows = [(at(5), at(5), "WEB", 10.0, "APPROVED")] * 2 + [(at(6), None, "WEB", None, None), (at(7), at(7), None, 3.0, "REJECTED")]
+    rows += [(None, at(8), "WEB", 99.0, "APPROVED"), (at(300), at(300), "WEB", 1.0, None), (at(9), at(301), "WEB", 50.0, "APPROVED")]
+    schema = "timestamp timestamp, ingested_at timestamp, application_channel string, requested_amount float, automated_decision string"
+    spark.createDataFrame(rows, schema).write.parquet(arrivals)
+    needed, unneeded = (spark.sparkContext.accumulator(0) for _ in range(2))
+    counted = lambda seen: F.udf(lambda text: seen.add(1) or text)("application_channel")
+    stream = spark.readStream.schema(schema).parquet(arrivals).withColumns({"application_channel": counted(needed), "device": counted(unneeded)})
+    publish = lambda rows, batch_id: found.extend(rows.collect())
+    closed_windows(stream, "stats", publish, str(tmp_path / "checkpoint"), ["ingested_at"], "once", streams.AVAILABLE_NOW).awaitTermination()
+    assert (needed.value, unneeded.value) == (sum(r[0] is not None for r in rows), 0)
+    # Copies count again; rows without an event time, and the one that came after its windows had closed, don't count.
+    figures = {(r.window_start, r.application_channel, r.total_applications, r.total_requested_amount, r.approved_count) for r in found}
+    assert figures == {(w, *group) for w in (at(-30), start) for group in (("WEB", 3, 20.0, 2), (None, 1, 3.0, 0))}
+
+
 def test_arrivals_of_one_minute_spread_over_many_ranges(spark):
     rows = spark.range(5000).selectExpr("timestamp_millis(id * 10) as ingested_at", "timestamp_seconds(pmod(id * 7919, 5000)) as timestamp")
     judged = late_data.watermark_at_arrival(rows, ["ingested_at"])
