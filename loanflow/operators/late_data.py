stream_sliding_window: shuffle each micro-batch fewer times

Symptom: Each micro-batch of stream_sliding_window shuffled all arrival times just to choose ranges, and added up its sums twice.
Evidence: The plans had 62 exchanges and 68 aggregates over 420,000 applications, with 44 MB of shuffle written and 50 MB read.
Fix: Range limits now come from one pass that sends only summaries, and new events are added to the open windows in a single aggregation. The watermarks and windows are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 705 -> 644 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 2.26 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 1880 -> 1754 s, shuffle 2.17 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 28.26 -> 13.46 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 696 -> 706 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.25 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -40,7 +40,7 @@ def watermark_at_arrival(
     timed = rows.where(F.col(event_time).isNotNull())
     # Exact quantiles aren't needed: any cuts give the same watermarks.
     shares = [k / ranges for k in range(1, ranges)]
-    cuts = timed.select(F.unix_micros(first).alias("at")).distinct().agg(F.percentile_approx("at", shares, 10 * ranges)).first()[0]
+    cuts = timed.agg(F.percentile_approx(F.unix_micros(first), shares, 10 * ranges)).first()[0]
     earlier_cuts = F.filter(F.array(*map(F.lit, sorted(set(cuts or [])))).cast("array<long>"), lambda cut: cut < F.unix_micros(first))
     groups = timed.groupBy(*arrival).agg(F.max(event_time).alias("__gmax")).withColumn("__bucket", F.size(earlier_cuts))
     before_in_bucket = (

@@ -55,10 +55,8 @@ def closed_windows(
         judged = watermark_at_arrival(rows, arrival, delay=f"{DELAY_SECONDS} seconds")
         mark = F.greatest("watermark", before)
         placed = judged.withColumn("mark", mark).withColumn("window", F.window("timestamp", result.size, result.slide))
-        sums = result.merged(placed.where("mark is null or window.end > mark"))
-        if kept is not None:
-            sums = result.merged(sums.unionByName(kept))
-        sums = sums.persist()
+        added = placed.where("mark is null or window.end > mark").select("window", *result.keys, *result.sums)
+        sums = result.merged(added if kept is None else added.unionByName(kept)).persist()
         closed = F.col("window.end") <= F.timestamp_micros(F.lit(latest).cast("long") - DELAY_SECONDS * 1_000_000)
         closed = F.coalesce(closed, F.lit(False))
         publish(windows.flatten_window(result.finished(sums.where(closed))), batch_id)

@@ -140,3 +140,17 @@ def test_arrivals_of_one_minute_spread_over_many_ranges(spark):
     plan = judged._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"(\d+, ?){50}", plan)  # the cuts between ranges
     assert late_data.watermark_at_arrival(rows.limit(0), ["ingested_at"]).count() == 0
+
+
+def test_ranges_of_arrivals_are_cut_without_shuffling_every_arrival(spark):
+    rows = spark.range(5000).selectExpr("if(id < 1000, null, timestamp_millis(greatest(id, 2000))) as ingested_at", "timestamp_seconds(id) as timestamp")
+    context = spark.sparkContext
+    context.setJobGroup("cuts", "cuts between ranges")
+    try:
+        judged = late_data.watermark_at_arrival(rows, ["ingested_at"])
+        assert len(context.statusTracker().getJobIdsForGroup("cuts")) <= 2  # one pass, and one task that joins what it found
+    finally:
+        context.setJobGroup("", "")
+    # Rows that share an arrival, or have none, get the same watermark.
+    found = {(r.ingested_at and r.ingested_at.microsecond // 1000, r.watermark and r.watermark.timestamp()) for r in judged.collect()}
+    assert found == {(None, None), (0, 999 - 60)} | {(k % 1000, k - 1 - 60) for k in range(2001, 5000)}
