stream_fan_out: filter events after decoding, not before

Symptom: The five results of stream_fan_out decoded 40 messages 346 times, and 586 times before micro-batches were kept on disk.
Evidence: A filter on the event time ran before the decoded columns were chosen, so Spark decoded each message once for the filter and again for its columns.
Fix: Events without a time are now dropped inside the micro-batch, from the columns already decoded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 726 -> 682 s, shuffle 0.20 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 2.28 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 1876 -> 1142 s, shuffle 1.20 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 31.77 -> 13.52 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 137 -> 104 MB; with hot keys, at 1 GB of input CPU 766 -> 660 s, shuffle 0.20 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 2.28 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -68,12 +68,13 @@ def closed_windows(
         """Judging takes several passes, and without a copy each would decode or join the events again."""
         rows = batch.persist(StorageLevel.DISK_ONLY)
         try:
-            process(rows, batch_id)
+            process(rows.where("timestamp is not null"), batch_id)
         finally:
             rows.unpersist()
 
     # Columns are chosen before the micro-batch, which otherwise reads every column of the stream.
-    added = result.additions(events.where("timestamp is not null"), "timestamp", *arrival)
+    # Rows are not: a filter on a decoded field would decode each event a second time.
+    added = result.additions(events, "timestamp", *arrival)
     writer = added.writeStream.queryName(query_name).option("checkpointLocation", checkpoint).foreachBatch(read_once)
     if trigger:
         writer = writer.trigger(**trigger)

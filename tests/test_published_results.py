@@ -39,6 +39,22 @@ def test_embedded_job_publishes_each_alert_and_window_once(spark):
     assert 1.5 * timed < sum(w["total_applications"] for w in sent["stats"]) <= 2 * timed
 
 
+def test_each_windowed_result_of_the_fan_out_decodes_a_message_once(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from loanflow.sinks.messages import FolderSink
+    from loanflow.streaming import jobs
+
+    records = tables.table_stream(spark, tables_dir("sf0.001"), tables.MESSAGES)
+    passed = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: passed.add(1) or value, "binary")
+    sinks = {name: FolderSink(f"{tmp_path}/{name}") for name in ("stats", "segment", "channel")}
+    started = jobs.embedded_analytics(records.withColumn("value", counted("value")), sinks, f"{tmp_path}/checkpoint", streams.AVAILABLE_NOW)
+    started.await_all()
+    assert set(started.queries) == set(sinks)
+    assert passed.value == len(sinks) * tables.messages(spark, tables_dir("sf0.001")).count()
+
+
 def test_keyed_messages_hold_the_whole_row(spark):
     folder = tables_dir("sf0.001")
     sent = Counter((r.key, json.loads(r.value)["applications_count"]) for r in publish.keyed_batch_sink(spark, folder).collect())

@@ -123,7 +123,7 @@ def test_windowed_stream_computes_each_needed_column_once(spark, tmp_path):
     stream = spark.readStream.schema(schema).parquet(arrivals).withColumns({"application_channel": counted(needed), "device": counted(unneeded)})
     publish = lambda rows, batch_id: found.extend(rows.collect())
     closed_windows(stream, "stats", publish, str(tmp_path / "checkpoint"), ["ingested_at"], "once", streams.AVAILABLE_NOW).awaitTermination()
-    assert (needed.value, unneeded.value) == (sum(r[0] is not None for r in rows), 0)
+    assert (needed.value, unneeded.value) == (len(rows), 0)
     # Copies count again; rows without an event time, and the one that came after its windows had closed, don't count.
     figures = {(r.window_start, r.application_channel, r.total_applications, r.total_requested_amount, r.approved_count) for r in found}
     assert figures == {(w, *group) for w in (at(-30), start) for group in (("WEB", 3, 20.0, 2), (None, 1, 3.0, 0))}
